@@ -1,0 +1,91 @@
+"""Predictions of a fitted decision tree cut at every depth, in one pass.
+
+Greedy tree growth decides each node's split from the rows reaching it, the
+bins and the stopping rules; the depth limit only decides where growth stops.
+So the tree grown to depth d equals the tree grown to a greater depth cut at
+d, each cut node predicting its own majority class (Spark's merging of
+sibling leaves with equal predictions never changes a prediction).  Scoring a
+depth grid therefore needs one deep fit per bin count.
+
+The walk is vectorised in Spark SQL: each level maps the current node id to
+the next through small literal maps (split feature, threshold or left
+categories, children), reading the row's feature value from a map of its
+sparse entries.  Node tables are bounded by 2^(depth + 1) entries.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fundlens.session import fresh_path
+
+
+def tree_nodes(spark: SparkSession, model: DecisionTreeClassificationModel) -> list[dict]:
+    """Node table of a fitted tree (read back from its saved form)."""
+    path = fresh_path(spark, "tree_nodes")
+    model.write().save(path)
+    rows = spark.read.parquet(f"{path}/data").select(
+        "id", "prediction", "leftChild", "rightChild", "split.featureIndex",
+        "split.leftCategoriesOrThreshold", "split.numCategories").collect()
+    return [r.asDict() for r in rows]
+
+
+def _literal_map(pairs: dict, value_type: str) -> Column:
+    if not pairs:
+        return F.create_map().cast(f"map<int,{value_type}>")
+    items = []
+    for k, v in pairs.items():
+        items += [F.lit(int(k)), F.lit(v)]
+    return F.create_map(*items).cast(f"map<int,{value_type}>")
+
+
+def depth_predictions(df: DataFrame, nodes: list[dict], depths: Sequence[int],
+                      features: str = "features") -> DataFrame:
+    """Adds ``pred_<d>`` (the tree cut at depth d) for every d in ``depths``."""
+    internal = [n for n in nodes if n["leftChild"] >= 0]
+    feature = _literal_map({n["id"]: n["featureIndex"] for n in internal}, "int")
+    threshold = _literal_map({n["id"]: float(n["leftCategoriesOrThreshold"][0])
+                              for n in internal if n["numCategories"] < 0}, "double")
+    left_sets = {n["id"]: [float(x) for x in n["leftCategoriesOrThreshold"]]
+                 for n in internal if n["numCategories"] >= 0}
+    categories = (F.create_map(*[x for k, v in left_sets.items()
+                                 for x in (F.lit(int(k)), F.array(*[F.lit(c) for c in v]).cast("array<double>"))])
+                  if left_sets else F.create_map().cast("map<int,array<double>>"))
+    left = _literal_map({n["id"]: n["leftChild"] for n in internal}, "int")
+    right = _literal_map({n["id"]: n["rightChild"] for n in internal}, "int")
+    prediction = _literal_map({n["id"]: float(n["prediction"]) for n in nodes}, "double")
+    root = min(n["id"] for n in nodes)
+
+    u = F.unwrap_udt(F.col(features))
+    out = df.withColumn("_u", u).withColumn(
+        "_sparse", F.when(F.col("_u.type") == 0, F.map_from_arrays("_u.indices", "_u.values")))
+    out = out.withColumn("_node", F.lit(root))
+    wanted = sorted(set(depths))
+    for level in range(1, max(wanted) + 1):
+        node = F.col("_node")
+        f = F.try_element_at(feature, node)
+        value = F.when(F.col("_u.type") == 0,
+                       F.coalesce(F.try_element_at(F.col("_sparse"), f), F.lit(0.0))) \
+            .otherwise(F.try_element_at(F.col("_u.values"), f + 1))
+        cats = F.try_element_at(categories, node)
+        goes_left = F.when(cats.isNotNull(), F.array_contains(cats, value)) \
+            .otherwise(value <= F.try_element_at(threshold, node))
+        nxt = F.when(f.isNull(), node).when(goes_left, F.try_element_at(left, node)) \
+            .otherwise(F.try_element_at(right, node))
+        out = out.withColumn("_node", nxt)
+        if level in wanted:
+            out = out.withColumn(f"pred_{level}", F.try_element_at(prediction, F.col("_node")))
+    return out.drop("_u", "_sparse", "_node")
+
+
+def accuracy_by_depth(df: DataFrame, nodes: list[dict], depths: Sequence[int],
+                      label: str = "final_status") -> dict[int, float]:
+    """Share of correct rows of every cut depth, from one aggregation."""
+    scored = depth_predictions(df, nodes, depths)
+    row = scored.agg(*[F.avg((F.col(f"pred_{d}") == F.col(label)).cast("double")).alias(f"a{d}")
+                       for d in depths]).first()
+    return {d: float(row[f"a{d}"]) if row[f"a{d}"] is not None else float("nan") for d in depths}

@@ -128,3 +128,15 @@ def test_empty_vocabulary_leaves_other_features(spark, sf001):
     words = stop_words(spark, sf001)
     result = tuning.tune_logistic(prepared, words, min_dfs=(10**6,), reg_params=(0.1,))
     assert len(result.scores) == 1 and not math.isnan(result.scores[0][2])
+
+
+def test_cut_trees_score_like_refits(spark, prepared01, sf01):
+    words = stop_words(spark, sf01)
+    train, _ = splits.split(prepared01)
+    depths, bins = (1, 2, 4, 7), (2, 20)
+    fast = tuning.tune_tree(train, words, max_depths=depths, max_bins=bins)
+    slow = tuning.tune_tree_refitting(train, words, max_depths=depths, max_bins=bins)
+    assert [s[:2] for s in fast.scores] == [s[:2] for s in slow.scores]
+    for a, b in zip(fast.scores, slow.scores):
+        assert math.isclose(a[2], b[2], rel_tol=1e-12), (a, b)
+    assert fast.best_index == slow.best_index
