@@ -16,8 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.feature import (IDF, OneHotEncoder, RegexTokenizer, StopWordsRemover,
-                                StringIndexer, VectorAssembler)
+from pyspark.ml.feature import IDF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,10 +54,7 @@ class FittedFeatures:
 def text_stages(stop_words: Sequence[str], text: str = "text") -> list[Transformer]:
     tokenizer = RegexTokenizer(inputCol=text, outputCol="tokens", pattern=TOKEN_SEPARATOR,
                                gaps=True, toLowercase=True, minTokenLength=1)
-    remover = StopWordsRemover(inputCol="tokens", outputCol="filtered",
-                               stopWords=sorted({w.lower() for w in stop_words}),
-                               caseSensitive=False, locale="en_US")
-    return [tokenizer, remover]
+    return [tokenizer, tf.stop_word_remover(stop_words)]
 
 
 def fit_features(train: DataFrame, stop_words: Sequence[str],

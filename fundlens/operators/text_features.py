@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.functions.text import remove_stop_words, tokenize
+from fundlens.functions.text import tokenize
 from fundlens.functions.vectors import vector_entries
 from fundlens.operators.ranking import top_k, top_k_per_group
 
@@ -28,9 +28,17 @@ def with_tokens(prepared: DataFrame, text: str = "text") -> DataFrame:
     return prepared.withColumn("tokens", tokenize(text))
 
 
+def stop_word_remover(stop_words: Iterable[str], input_col: str = "tokens",
+                      output_col: str = "filtered") -> StopWordsRemover:
+    """MLlib's remover: a hash-set lookup per token, case-insensitive."""
+    return StopWordsRemover(inputCol=input_col, outputCol=output_col,
+                            stopWords=sorted({w.lower() for w in stop_words}),
+                            caseSensitive=False, locale="en_US")
+
+
 def with_filtered_tokens(prepared: DataFrame, stop_words: Iterable[str], text: str = "text") -> DataFrame:
-    return with_tokens(prepared, text).withColumn("filtered",
-                                                  remove_stop_words("tokens", stop_words))
+    """Tokens and stop-word-filtered tokens, by the same stages the models use."""
+    return stop_word_remover(stop_words).transform(with_tokens(prepared, text))
 
 
 def tokens_long(docs: DataFrame, column: str = "tokens") -> DataFrame:
@@ -42,14 +50,17 @@ def tokens_long(docs: DataFrame, column: str = "tokens") -> DataFrame:
 def term_statistics(docs: DataFrame, column: str = "filtered") -> DataFrame:
     """Per term: tf (occurrences) and df (documents holding it), in one pass.
 
-    The document's tokens are sorted inside the row; a token counts toward df
-    only at its first position in that order, so no document key is needed.
+    Each document contributes one (term, 1, 0) per occurrence and one
+    (term, 0, 1) per distinct term, built inside the row, so no document key
+    is needed and one aggregation sums both.
     """
-    s = F.array_sort(F.col(column))
-    pieces = docs.select(s.alias("s")).select(F.posexplode("s").alias("pos", "term"), "s")
-    first = F.coalesce(F.get(F.col("s"), F.col("pos") - 1) != F.col("term"), F.lit(True))
-    return (pieces.groupBy("term")
-            .agg(F.count(F.lit(1)).alias("tf"), F.count_if(first).alias("df")))
+    tokens = F.col(column)
+    marks = F.concat(
+        F.transform(tokens, lambda x: F.struct(x.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
+        F.transform(F.array_distinct(tokens),
+                    lambda x: F.struct(x.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))))
+    return (docs.select(F.inline(marks)).groupBy("term")
+            .agg(F.sum("occ").cast("bigint").alias("tf"), F.sum("doc").cast("bigint").alias("df")))
 
 
 def vocabulary(docs: DataFrame, min_df: int = 1, max_size: int = MAX_VOCABULARY,
@@ -97,10 +108,6 @@ def term_counts(docs: DataFrame, vocab: DataFrame, terms: list[str] | None = Non
                     F.col("value").cast("bigint").alias("count")))
 
 
-def document_count(docs: DataFrame) -> int:
-    return docs.count()
-
-
 def idf_weight(df: Column, n_docs: int) -> Column:
     """ln((N + 1) / (df + 1)); zero for a term in every document."""
     return F.log((F.lit(n_docs) + 1.0) / (df + 1.0))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.text import lower_text, split_on_spaces, split_on_spaces_trimmed
 from fundlens.operators.ranking import top_k, top_k_per_group
+from fundlens.session import reliable_checkpoint
 
 
 def _count() -> Column:
@@ -81,34 +82,43 @@ def approx_distinct_words(lines: DataFrame, relative_error: float = 0.01,
                  F.approx_count_distinct(lower_text("word"), relative_error).alias("distinct_folded"))
 
 
+def trimmed_piece_count(col: Column | str) -> Column:
+    """How many pieces the trailing-trimmed split keeps, without splitting."""
+    v = F.col(col) if isinstance(col, str) else col
+    t = F.rtrim(v)
+    spaces = F.length(t) - F.length(F.replace(t, F.lit(" "), F.lit("")))
+    return F.when(v == "", F.lit(1)).when(t == "", F.lit(0)).otherwise(spaces + 1)
+
+
 def split_and_trimmed_counts(lines: DataFrame, value: str = "value") -> DataFrame:
     """Both counting variants from one scan and one shuffle.
 
     The trimmed pieces of a line are a prefix of its space-split pieces, so
     each piece carries a flag telling whether it is inside that prefix.
     """
-    v = F.col(value)
-    kept = F.size(split_on_spaces_trimmed(v))
-    pieces = lines.select(F.posexplode(split_on_spaces(v)).alias("pos", "word"), kept.alias("kept"))
+    # The kept count is computed per line before exploding; in the same
+    # projection as the generator it would be evaluated once per word.
+    per_line = lines.select(F.col(value).alias("_v"), trimmed_piece_count(value).alias("kept"))
+    pieces = per_line.select(F.posexplode(split_on_spaces("_v")).alias("pos", "word"), "kept")
     return (pieces.groupBy("word")
             .agg(F.count(F.lit(1)).alias("split"),
                  F.count_if(F.col("pos") < F.col("kept")).alias("trimmed")))
 
 
 def word_report(lines: DataFrame, k: int = 10, value: str = "value") -> DataFrame:
-    """Top k words under four variants: space-split, trailing-trimmed, and both folded."""
-    both = split_and_trimmed_counts(lines, value)
-    folded = (both.groupBy(lower_text("word").alias("word"))
-              .agg(F.sum("split").cast("bigint").alias("split"),
-                   F.sum("trimmed").cast("bigint").alias("trimmed")))
-    parts = []
-    for variant, source, column in [("split", both, "split"), ("trimmed", both, "trimmed"),
-                                    ("split_folded", folded, "split"),
-                                    ("trimmed_folded", folded, "trimmed")]:
-        counts = source.select("word", F.col(column).alias("count")).where(F.col("count") > 0)
-        parts.append(ranked_words(counts, k).select(F.lit(variant).alias("variant"), "rank",
-                                                    "word", "count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Top k words under four variants: space-split, trailing-trimmed, and both folded.
+
+    The input is scanned and aggregated once; the per-word counts (distinct
+    words only) are checkpointed, then the four rankings come from one window
+    whose row limit is applied before its shuffle.
+    """
+    both = reliable_checkpoint(split_and_trimmed_counts(lines, value))
+    direct = both.select(F.inline(F.array(
+        F.struct(F.lit("split").alias("variant"), F.col("word"), F.col("split").alias("count")),
+        F.struct(F.lit("trimmed").alias("variant"), F.col("word"), F.col("trimmed").alias("count")))))
+    folded = (direct.groupBy(F.concat(F.col("variant"), F.lit("_folded")).alias("variant"),
+                             lower_text("word").alias("word"))
+              .agg(F.sum("count").cast("bigint").alias("count")))
+    counts = direct.unionByName(folded).where(F.col("count") > 0)
+    ranked = top_k_per_group(counts, ["variant"], [F.desc("count"), F.asc("word")], k)
+    return ranked.select("variant", F.col("rank").cast("int"), "word", "count")

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlens.operators import cleaning
 from fundlens.schemas import CAMPAIGN_SCHEMA
 from fundlens.session import fresh_path
-from fundlens.sources import table_path, write_parquet
+from fundlens.sources import spread, table_path, write_parquet
 
 
 def read_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw export with its declared schema (all text, export time a timestamp)."""
-    return spark.read.schema(CAMPAIGN_SCHEMA).parquet(table_path(base_dir, "campaigns"))
+    return spread(spark.read.schema(CAMPAIGN_SCHEMA).parquet(table_path(base_dir, "campaigns")))
 
 
 def prepared_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,23 +42,28 @@ def term_count_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return tf.term_counts(docs, tf.vocabulary(docs))
 
 
+def document_count(spark: SparkSession, base_dir: str) -> int:
+    """Prepared rows; counting them needs no tokenizing."""
+    return prepared_campaigns(spark, base_dir).count()
+
+
 def idf_table(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = filtered_documents(spark, base_dir)
-    return tf.inverse_document_frequency(tf.vocabulary(docs), tf.document_count(docs))
+    return tf.inverse_document_frequency(tf.vocabulary(docs), document_count(spark, base_dir))
 
 
 def tfidf_table(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = filtered_documents(spark, base_dir)
     vocab = tf.vocabulary(docs)
     terms = tf.vocabulary_terms(vocab)
-    idf = tf.inverse_document_frequency(vocab, tf.document_count(docs))
+    idf = tf.inverse_document_frequency(vocab, document_count(spark, base_dir))
     return tf.tfidf_long(tf.term_counts(docs, vocab, terms), idf)
 
 
 def top_tfidf_terms(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     docs = filtered_documents(spark, base_dir)
     vocab = tf.vocabulary(docs)
-    return tf.top_terms_per_document(docs, vocab, tf.document_count(docs), k)
+    return tf.top_terms_per_document(docs, vocab, document_count(spark, base_dir), k)
 
 
 def outcome_terms(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:

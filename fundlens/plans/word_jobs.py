@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.operators import sketches, words
-from fundlens.sources import read_table
+from fundlens.sources import read_table, spread
 
 
 def read_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "text_lines")
+    return spread(read_table(spark, base_dir, "text_lines"))
 
 
 def word_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,6 +57,17 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a small intermediate result (aggregated, not raw rows) feeds
+    several branches: it is computed once, survives executor loss, and later
+    branches read it instead of re-scanning the input.
+    """
+    _checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_area(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work area; nothing is created here."""
     root = _checkpoint_root(spark).rstrip("/")

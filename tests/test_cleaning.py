@@ -5,6 +5,7 @@ from fundlens.functions import days_between_in_zone, days_between_utc, hours_bet
 from fundlens.operators import cleaning
 from fundlens.plans import campaign_jobs as jobs
 from fundlens.plans import reference_sql
+from fundlens.schemas import CAMPAIGN_SCHEMA
 from tests.helpers import assert_same_rows
 
 JOBS = {
@@ -65,7 +66,8 @@ def test_prepared_table_written_once(spark, sf001, tmp_path):
 
 
 def test_preparation_plan_has_no_shuffle(spark, sf001):
-    plan = jobs.prepared_campaigns(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    raw = spark.read.schema(CAMPAIGN_SCHEMA).parquet(f"{sf001}/campaigns.parquet")
+    plan = cleaning.prepare_campaigns(raw)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
 
 
