@@ -67,6 +67,17 @@ def malformed_records(spark: SparkSession, path: str,
             .select(F.col(first), F.col(CORRUPT).alias("record")))
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             multi_line: bool = False) -> DataFrame:
+    """Generic CSV with a header: the declared schema when given, otherwise
+    types inferred by an extra pass over the data.  Malformed rows become
+    NULL-filled rows rather than failures."""
+    reader = (spark.read.option("header", True).option("multiLine", multi_line)
+              .option("mode", "PERMISSIVE"))
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
 def write_campaign_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write in the export's CSV dialect (see module doc); spaces are kept."""
     (df.write.mode(mode).option("header", True).option("quote", '"').option("escape", '"')
