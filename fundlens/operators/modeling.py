@@ -16,7 +16,9 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.feature import IDF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (ElementwiseProduct, OneHotEncoder, RegexTokenizer, StringIndexer,
+                                VectorAssembler)
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,18 +61,25 @@ def text_stages(stop_words: Sequence[str], text: str = "text") -> list[Transform
 
 def fit_features(train: DataFrame, stop_words: Sequence[str],
                  settings: FeatureSettings = FeatureSettings()) -> FittedFeatures:
-    """Fit every feature stage on ``train`` (three passes over it at most).
+    """Fit every feature stage on ``train``: one pass for the vocabulary and its
+    document frequencies (which give the IDF weights), one for the label indexes.
 
     An empty vocabulary leaves only the numeric and categorical features.
     """
     stages = text_stages(stop_words, settings.text)
     tokenized = PipelineModel(stages=list(stages)).transform(train)
+    n_docs = train.count()
     vocab = tf.vocabulary(tokenized, settings.min_df, settings.vocab_size)
-    terms = tf.vocabulary_terms(vocab)
+    # Terms and their IDF weights, ln((N + 1) / (df + 1)), in index order; the
+    # vocabulary cap bounds what reaches the driver.
+    weighted = (vocab.select("index", "term", tf.idf_weight(F.col("df"), n_docs).alias("idf"))
+                .orderBy("index").collect())
+    terms = [r.term for r in weighted]
     inputs: list[str] = []
     if terms:
         counter = tf.count_vectorizer(terms, "filtered", "rawFeatures")
-        idf = IDF(inputCol="rawFeatures", outputCol="tfidf").fit(counter.transform(tokenized))
+        idf = ElementwiseProduct(inputCol="rawFeatures", outputCol="tfidf",
+                                 scalingVec=Vectors.dense([r.idf for r in weighted]))
         stages += [counter, idf]
         inputs.append("tfidf")
     indexed_cols = [f"{c}_indexed" for c in settings.categories]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fundlens.functions.text import tokenize
 from fundlens.functions.vectors import vector_entries
 from fundlens.operators.ranking import top_k, top_k_per_group
+from fundlens.session import reliable_checkpoint
 
 MAX_VOCABULARY = 262_144
 DOC_KEYS = ["project_id", "exported_at"]
@@ -71,6 +72,13 @@ def vocabulary(docs: DataFrame, min_df: int = 1, max_size: int = MAX_VOCABULARY,
     return ranked.select((F.col("_rank") - 1).cast("int").alias("index"), "term", "tf", "df")
 
 
+def fitted_vocabulary(docs: DataFrame, min_df: int = 1, max_size: int = MAX_VOCABULARY,
+                      column: str = "filtered") -> DataFrame:
+    """The vocabulary computed once and checkpointed (it is bounded by
+    ``max_size``), so every later use reads it instead of re-tokenizing."""
+    return reliable_checkpoint(vocabulary(docs, min_df, max_size, column))
+
+
 def vocabulary_sizes(docs: DataFrame, min_dfs: Iterable[int], max_size: int = MAX_VOCABULARY,
                      column: str = "filtered") -> DataFrame:
     """Number of terms kept at each minimum document frequency, from one pass."""
@@ -117,12 +125,21 @@ def inverse_document_frequency(vocab: DataFrame, n_docs: int) -> DataFrame:
     return vocab.select("term", "df", idf_weight(F.col("df"), n_docs).alias("idf"))
 
 
-def tfidf_long(counts: DataFrame, idf: DataFrame) -> DataFrame:
-    """count x idf per document and term, unnormalised (zero weights kept)."""
-    weights = F.broadcast(idf.select("term", "idf"))
-    return (counts.join(weights, "term")
-            .select(*DOC_KEYS, "term_index", "term",
-                    (F.col("count") * F.col("idf")).alias("weight")))
+def tfidf_long(docs: DataFrame, vocab: DataFrame, n_docs: int, terms: list[str] | None = None,
+               column: str = "filtered") -> DataFrame:
+    """count x idf per document and vocabulary term, unnormalised (zero weights kept).
+
+    One broadcast join (position to term and weight) over the vocabulary,
+    which the vocabulary cap bounds.
+    """
+    terms = terms if terms is not None else vocabulary_terms(vocab)
+    counted = count_vectorizer(terms, column, "_counts").transform(docs)
+    entries = counted.select(*DOC_KEYS, F.inline(vector_entries("_counts")))
+    weights = F.broadcast(vocab.select(F.col("index").alias("position"), "term",
+                                       idf_weight(F.col("df"), n_docs).alias("idf")))
+    return (entries.join(weights, "position")
+            .select(*DOC_KEYS, F.col("position").cast("int").alias("term_index"), "term",
+                    (F.col("value") * F.col("idf")).alias("weight")))
 
 
 def top_terms_per_document(docs: DataFrame, vocab: DataFrame, n_docs: int, k: int = 3,

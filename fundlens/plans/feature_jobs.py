@@ -39,7 +39,7 @@ def vocabulary_sizes_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def term_count_table(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = filtered_documents(spark, base_dir)
-    return tf.term_counts(docs, tf.vocabulary(docs))
+    return tf.term_counts(docs, tf.fitted_vocabulary(docs))
 
 
 def document_count(spark: SparkSession, base_dir: str) -> int:
@@ -54,15 +54,12 @@ def idf_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tfidf_table(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = filtered_documents(spark, base_dir)
-    vocab = tf.vocabulary(docs)
-    terms = tf.vocabulary_terms(vocab)
-    idf = tf.inverse_document_frequency(vocab, document_count(spark, base_dir))
-    return tf.tfidf_long(tf.term_counts(docs, vocab, terms), idf)
+    return tf.tfidf_long(docs, tf.fitted_vocabulary(docs), document_count(spark, base_dir))
 
 
 def top_tfidf_terms(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     docs = filtered_documents(spark, base_dir)
-    vocab = tf.vocabulary(docs)
+    vocab = tf.fitted_vocabulary(docs)
     return tf.top_terms_per_document(docs, vocab, document_count(spark, base_dir), k)
 
 

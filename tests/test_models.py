@@ -140,3 +140,17 @@ def test_cut_trees_score_like_refits(spark, prepared01, sf01):
     for a, b in zip(fast.scores, slow.scores):
         assert math.isclose(a[2], b[2], rel_tol=1e-12), (a, b)
     assert fast.best_index == slow.best_index
+
+
+def test_idf_weights_equal_mllib_idf(spark, sf001):
+    from pyspark.ml.feature import IDF
+    prepared = prepared_campaigns(spark, sf001)
+    features = modeling.fit_features(prepared, stop_words(spark, sf001))
+    counted = PipelineModel(stages=list(features.stages[:3])).transform(prepared)
+    ours = features.stages[3].transform(counted)
+    theirs = IDF(inputCol="rawFeatures", outputCol="idf").fit(counted).transform(counted)
+    pairs = ours.select("tfidf").collect()
+    other = theirs.select("idf").collect()
+    assert len(pairs) == len(other)
+    for a, b in zip(pairs, other):
+        assert a.tfidf.toArray().tolist() == pytest.approx(b.idf.toArray().tolist(), rel=1e-12, abs=1e-12)
