@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.session import reliable_checkpoint
+
 SUMMARY_SCHEMA = "word string, count long, floor long, total long"
 
 
@@ -52,9 +54,8 @@ def frequent_words(lines: DataFrame, support: float = 0.001, error: float = 0.00
     (``support`` - ``error``) x N.
     """
     capacity = math.ceil(1.0 / error)
-    summaries = (lines.select(F.col(value).alias("value"))
-                 .mapInPandas(_summarise(capacity), SUMMARY_SCHEMA)
-                 .checkpoint(eager=True))
+    summaries = reliable_checkpoint(lines.select(F.col(value).alias("value"))
+                                    .mapInPandas(_summarise(capacity), SUMMARY_SCHEMA))
     meta = summaries.where(F.col("word").isNull()).agg(
         F.coalesce(F.sum("floor"), F.lit(0)).alias("floors"),
         F.coalesce(F.sum("total"), F.lit(0)).alias("n")).first()
