@@ -9,7 +9,9 @@ the work area, keyed by the input folder, and overwritten on each run.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.functions import vector_to_array
@@ -87,8 +89,10 @@ def both_grids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both searches with text features fitted once per minimum document frequency."""
     train, _ = _split(spark, base_dir)
     words = stop_words(spark, base_dir)
-    lr = tuning.tune_logistic(train, words)
-    tree = tuning.tune_tree(train, words)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        lr_future = pool.submit(tuning.tune_logistic, train, words)
+        tree_future = pool.submit(tuning.tune_tree, train, words)
+        lr, tree = lr_future.result(), tree_future.result()
     _save_grid(spark, lr, model_path(spark, base_dir, "logistic_tuned"),
                tuning.grid_table(spark, lr, ("min_df", "reg_param"), (T.IntegerType(), T.DoubleType())))
     _save_grid(spark, tree, model_path(spark, base_dir, "tree_tuned"),
@@ -105,11 +109,20 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Four classifiers on one shared split, each scored on the same test rows."""
     train, test = _split(spark, base_dir)
     words = stop_words(spark, base_dir)
-    logistic_model = modeling.fit_pipeline(train, words, modeling.logistic())
-    tree_model = modeling.fit_pipeline(train, words, modeling.decision_tree())
+    # The plain models and the tuned tree's refit share one feature fit.
+    features = modeling.fit_features(train, words)
+    vec = features.transform(train.withColumn("final_status", F.col("final_status").cast("double")))
+    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        logistic_model = PipelineModel(stages=list(features.stages) + [modeling.logistic().fit(vec)])
+        tree_model = PipelineModel(stages=list(features.stages) + [modeling.decision_tree().fit(vec)])
+    finally:
+        vec.unpersist()
     modeling.save_model(tree_model, model_path(spark, base_dir, "tree"))
-    lr_grid = tuning.tune_logistic(train, words)
-    tree_grid_result = tuning.tune_tree(train, words)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        lr_future = pool.submit(tuning.tune_logistic, train, words)
+        tree_future = pool.submit(tuning.tune_tree, train, words, train_features=features)
+        lr_grid, tree_grid_result = lr_future.result(), tree_future.result()
     modeling.save_model(lr_grid.best_model, model_path(spark, base_dir, "logistic_tuned") + "/best_model")
     modeling.save_model(tree_grid_result.best_model, model_path(spark, base_dir, "tree_tuned") + "/best_model")
     test_rows = test.count()
