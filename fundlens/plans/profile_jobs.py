@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.operators import outcomes, profiling, versions
+from fundlens.operators.cleaning import converted
 from fundlens.plans.campaign_jobs import prepared_campaigns, read_campaigns
 
 
@@ -68,6 +69,11 @@ def latest_project_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.latest_versions(read_campaigns(spark, base_dir))
 
 
+def project_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Re-export audit per project (versions, span, latest label, label changes)."""
+    return versions.project_version_audit(read_campaigns(spark, base_dir), converted("final_status"))
+
+
 def goal_quantiles_by_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.goal_quantiles(prepared_campaigns(spark, base_dir))
 

@@ -29,6 +29,7 @@ JOBS = {
     "success_rate_by_launch_month": jobs.launch_month_success_rates,
     "campaign_duration_stats": jobs.duration_stats,
     "late_export_rows": jobs.late_exports,
+    "project_version_audit": jobs.project_versions,
 }
 
 
