@@ -22,7 +22,9 @@ def build_session(master: str = "local[*]", app_name: str = "fundlens",
     """Create (or reuse) a session with settings suited to these jobs.
 
     Adaptive execution stays on so that shuffle partitions coalesce and skewed
-    joins split at run time; the UI stays off.
+    joins split at run time; the UI stays off.  Streaming state lives in
+    RocksDB (off-heap, spilled to local disk, snapshotted to the checkpoint
+    location), since running word counts keep one entry per distinct word.
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -33,7 +35,9 @@ def build_session(master: str = "local[*]", app_name: str = "fundlens",
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", driver_memory)
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
