@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions import (concat_text, days_between_in_zone, days_between_utc,
                                 hours_between, lenient_integer, lower_text)
-from fundlens.schemas import LEAKAGE_COLUMNS, NUMERIC_TYPES, PREPARED_COLUMNS
+from fundlens.schemas import LEAKAGE_COLUMNS, NUMERIC_TYPES
 
 SHIFT_MARKER = "False"          # country value of rows whose fields moved one place
 CURRENCY_CODE_LENGTH = 3

@@ -9,6 +9,7 @@ from fundlens.plans.campaign_jobs import prepared_campaigns
 from fundlens.sources import read_table
 from fundlens.sources.stop_words import stop_word_list
 
+# Minimum document frequencies reported: 1 and 5, then the logistic tuning grid.
 TUNING_MIN_DFS = (1, 5, 55, 75, 95)
 
 

@@ -9,7 +9,6 @@ a folder under the SQL warehouse (shared storage on a cluster) otherwise.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -134,7 +133,3 @@ def read_text_file(spark: SparkSession, path: str) -> str:
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that local paths work with ``os``."""
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_fs(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or os.path.isabs(path)

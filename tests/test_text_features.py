@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from fundlens.functions.text import remove_stop_words, tokenize
 from fundlens.operators import text_features as tf
