@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.text import tokenize
 from fundlens.functions.vectors import vector_entries
-from fundlens.operators.ranking import top_k, top_k_per_group
+from fundlens.operators.ranking import first_k_ranked, top_k_per_group
 from fundlens.session import reliable_checkpoint
 
 MAX_VOCABULARY = 262_144
@@ -68,7 +68,7 @@ def vocabulary(docs: DataFrame, min_df: int = 1, max_size: int = MAX_VOCABULARY,
                column: str = "filtered") -> DataFrame:
     """index, term, tf, df of the kept terms, index 0 the most frequent."""
     stats = term_statistics(docs, column).where(F.col("df") >= min_df)
-    ranked = top_k(stats, [F.desc("tf"), F.asc("term")], max_size, rank_col="_rank")
+    ranked = first_k_ranked(stats, [F.desc("tf"), F.asc("term")], max_size, rank_col="_rank")
     return ranked.select((F.col("_rank") - 1).cast("int").alias("index"), "term", "tf", "df")
 
 

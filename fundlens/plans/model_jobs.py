@@ -24,7 +24,7 @@ from fundlens.operators import modeling, splits, tuning
 from fundlens.operators.evaluation import accuracy_of
 from fundlens.plans.campaign_jobs import prepare_campaigns_table
 from fundlens.plans.feature_jobs import stop_words
-from fundlens.session import path_exists, work_area
+from fundlens.session import durable_area, path_exists
 
 SCORED_COLUMNS = ["project_id", "exported_at", "final_status"]
 
@@ -32,7 +32,7 @@ SCORED_COLUMNS = ["project_id", "exported_at", "final_status"]
 def model_path(spark: SparkSession, base_dir: str, name: str) -> str:
     """Where a job keeps its saved model for a given input folder."""
     tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_area(spark, "models", tag, name)
+    return durable_area(spark, "models", tag, name)
 
 
 def _split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:

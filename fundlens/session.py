@@ -77,6 +77,17 @@ def work_area(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "fundlens", *parts])
 
 
+def durable_area(spark: SparkSession, *parts: str) -> str:
+    """A path that stays the same across sessions, for artifacts such as models.
+
+    Spark appends a fresh folder per application to the checkpoint directory,
+    so durable artifacts sit under the configured root itself when there is one.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    root = configured.rstrip("/") if configured else _checkpoint_root(spark).rstrip("/")
+    return "/".join([root, "fundlens", *parts])
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A path under the work area that no earlier run has used."""
     return work_area(spark, *parts, uuid.uuid4().hex)
