@@ -6,13 +6,15 @@ one when it is at least as recent, so late rows never overwrite newer data.
 A winning row whose label is not 0 or 1 removes the project; it is kept as a
 tombstone so that re-running an older batch cannot bring the project back.
 
-The store is a folder of immutable snapshots plus a commit log.  Each commit
-merges all its pending days with one partial-then-final aggregation keyed by
-project (no join, so a project with a huge number of re-exports is reduced
-map-side), writes a new snapshot, and only then writes its commit file.  A
-run that stops before the commit file leaves the last committed snapshot in
-force; the next run starts again from there.  Re-running a committed batch
-changes nothing.
+The store is merge-on-read: a commit writes only its batches' latest row per
+project as a new delta layer (work proportional to the batch, not to the
+store) and then its commit file.  Reading resolves the newest base and the
+deltas after it with one partial-then-final aggregation keyed by project (no
+join, so a project re-exported very often is reduced map-side), the later
+commit winning a tie on export time.  Every ``compact_every`` deltas the
+resolved table is written as a new base.  A run that stops before its commit
+file leaves the store as it was; the next run starts again from there, and
+re-running a committed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -37,24 +39,29 @@ def export_day(ts: str = "exported_at"):
     return F.to_date(F.col(ts))
 
 
-def merge_latest(stored: DataFrame, batch_raw: DataFrame) -> DataFrame:
-    """Stored versions merged with new raw rows: the latest version per project.
+def resolve_latest(layers: DataFrame) -> DataFrame:
+    """Latest version per project across layers tagged with ``_version``.
 
-    At equal export time the new row wins.  Output keeps tombstones
-    (``label_valid`` false) for removed projects.
+    Order: export time, then the later commit, then the row's values (so a
+    tie inside one batch is broken the same way every time).
     """
-    incoming = batch_raw.select(*prepared_columns(keep_invalid=True)).withColumn("_src", F.lit(1))
-    current = stored.withColumn("_src", F.lit(0))
-    order = ["exported_at", "_src"] + _VALUE_COLUMNS + ["label_valid"]
+    order = ["exported_at", "_version"] + _VALUE_COLUMNS + ["label_valid"]
     best = F.max(F.struct(*[F.col(c) for c in order])).alias("_best")
-    return (current.unionByName(incoming).groupBy("project_id").agg(best)
-            .select("project_id", *[F.col(f"_best.{c}").alias(c) for c in order if c != "_src"]))
+    return (layers.groupBy("project_id").agg(best)
+            .select("project_id", *[F.col(f"_best.{c}").alias(c) for c in order if c != "_version"]))
+
+
+def batch_versions(batch_raw: DataFrame) -> DataFrame:
+    """Prepared batch rows (valid or not) reduced to the latest per project."""
+    prepared = batch_raw.select(*prepared_columns(keep_invalid=True)).withColumn("_version", F.lit(0))
+    return resolve_latest(prepared)
 
 
 class PreparedCampaignStore:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 30):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.compact_every = compact_every
 
     # -- commit log ---------------------------------------------------------------
     def commits(self) -> list[dict]:
@@ -62,18 +69,38 @@ class PreparedCampaignStore:
         return [json.loads(read_text_file(self.spark, f"{self.path}/_commits/{n}")) for n in sorted(names)]
 
     def applied_days(self) -> set[str]:
-        return {d for c in self.commits() for d in c["days"]}
+        return {d for c in self.commits() for d in c.get("days", [])}
 
-    def _snapshot(self) -> DataFrame:
+    def _layers(self) -> tuple[list[dict], DataFrame]:
+        """Commits in force (newest base and later deltas) and their rows."""
         log = self.commits()
-        if not log:
-            empty = self.spark.createDataFrame([], PREPARED_SCHEMA)
-            return empty.withColumn("label_valid", F.lit(True))
-        return self.spark.read.parquet(log[-1]["snapshot"])
+        start = max((i for i, c in enumerate(log) if c["kind"] == "base"), default=0)
+        live = log[start:]
+        empty = self.spark.createDataFrame([], PREPARED_SCHEMA).withColumn("label_valid", F.lit(True))
+        layers = empty.withColumn("_version", F.lit(0))
+        for c in live:
+            layer = self.spark.read.parquet(c["path"]).withColumn("_version", F.lit(c["version"]))
+            layers = layers.unionByName(layer)
+        return live, layers
+
+    def _resolved(self) -> DataFrame:
+        return resolve_latest(self._layers()[1])
 
     def current(self) -> DataFrame:
         """One row per project whose latest version has a valid label."""
-        return self._snapshot().where(F.col("label_valid")).select(*PREPARED_COLUMNS)
+        return self._resolved().where(F.col("label_valid")).select(*PREPARED_COLUMNS)
+
+    def _commit(self, kind: str, frame: DataFrame, days: list[str]) -> int:
+        version = len(self.commits()) + 1
+        path = f"{self.path}/{kind}s/v{version:06d}-{uuid.uuid4().hex}"
+        frame.write.mode("errorifexists").parquet(path)
+        record = {"version": version, "kind": kind, "path": path, "days": days}
+        write_text_file(self.spark, f"{self.path}/_commits/{version:06d}.json", json.dumps(record))
+        return version
+
+    def compact(self) -> int:
+        """Write the resolved table (tombstones included) as a new base."""
+        return self._commit("base", self._resolved(), [])
 
     # -- merging ------------------------------------------------------------------
     def pending_days(self, raw: DataFrame) -> list[str]:
@@ -91,12 +118,10 @@ class PreparedCampaignStore:
         if not chosen:
             return []
         batch = raw.where(export_day().isin([F.lit(d).cast("date") for d in chosen]))
-        merged = merge_latest(self._snapshot(), batch)
-        version = len(self.commits()) + 1
-        snapshot = f"{self.path}/snapshots/v{version:06d}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(snapshot)
-        record = {"version": version, "snapshot": snapshot, "days": chosen}
-        write_text_file(self.spark, f"{self.path}/_commits/{version:06d}.json", json.dumps(record))
+        self._commit("delta", batch_versions(batch), chosen)
+        live, _ = self._layers()
+        if sum(1 for c in live if c["kind"] == "delta") >= self.compact_every:
+            self.compact()
         return chosen
 
     def apply_all(self, raw: DataFrame, batches_per_commit: int | None = None) -> int:

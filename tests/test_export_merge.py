@@ -49,3 +49,17 @@ def test_late_rows_and_removals(spark, tmp_path):
     store.apply(raw, days=["2014-01-01"])
     assert [(r.project_id, r.name) for r in store.current().collect()] == [("p1", "new")]
     assert len(store.commits()) == 4
+
+
+def test_compaction_keeps_the_table(spark, odd, tmp_path):
+    raw = read_campaigns(spark, odd)
+    plain = PreparedCampaignStore(spark, str(tmp_path / "plain"), compact_every=10**6)
+    plain.apply_all(raw, batches_per_commit=400)
+    compacting = PreparedCampaignStore(spark, str(tmp_path / "compacting"), compact_every=2)
+    compacting.apply_all(raw, batches_per_commit=400)
+    kinds = [c["kind"] for c in compacting.commits()]
+    assert "base" in kinds
+    compacting.apply(raw, days=compacting.commits()[0]["days"][:3])
+    a = sorted(tuple(r) for r in plain.current().collect())
+    b = sorted(tuple(r) for r in compacting.current().collect())
+    assert a == b
