@@ -72,3 +72,11 @@ def test_large_k_ranking_matches_small_k_path(spark, k):
     assert sorted(tuple(r) for r in fast.select("rank", "term", "tf").collect()) == \
         sorted(tuple(r) for r in slow.select("rank", "term", "tf").collect())
     assert fast.count() == min(k, 600)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_assembled_features_match_reference_sql(spark, request, folder):
+    from fundlens.plans import model_jobs
+    base = request.getfixturevalue(folder)
+    assert_same_rows(model_jobs.assembled_feature_entries(spark, base), base,
+                     reference_sql("assemble_features"))
