@@ -3,8 +3,12 @@
 Each batch writes the rows it changed into its own ``batch_id=<n>`` folder,
 replacing that folder if the batch is replayed after a failure, so a replay
 never doubles anything.  Readers take, per key, the row of the latest batch.
-Both steps are distributed: the write is a plain Parquet write and the read is
-one partial-then-final aggregation by key.
+Every ``compact_every`` batches the resolved table is written once more as a
+compacted base (under ``_compacted``, which Spark's file listing skips), and
+readers start from the newest base plus the batches after it, so reading cost
+does not grow with the age of the stream.  Both steps are distributed: the
+write is a plain Parquet write and the read is one partial-then-final
+aggregation by key.
 """
 
 from __future__ import annotations
@@ -14,25 +18,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.session import path_exists
+from fundlens.session import list_names, path_exists
 
 
 class KeyedResultTable:
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], compact_every: int = 50):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         """foreachBatch sink: store the batch's changed rows, idempotently."""
         if updates.isEmpty():
             return
         updates.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            self._read(updates.sparkSession, with_batch=True).write.mode("overwrite") \
+                .parquet(f"{self.path}/_compacted/upto={batch_id:012d}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def _latest_base(self, spark: SparkSession) -> int | None:
+        names = [n for n in list_names(spark, f"{self.path}/_compacted") if n.startswith("upto=")]
+        return max((int(n.split("=", 1)[1]) for n in names), default=None)
+
+    def _read(self, spark: SparkSession, with_batch: bool) -> DataFrame:
         if not path_exists(spark, self.path):
             raise FileNotFoundError(f"no batch has been written to {self.path} yet")
         log = spark.read.parquet(self.path)
+        base_id = self._latest_base(spark)
+        if base_id is not None:
+            base = spark.read.parquet(f"{self.path}/_compacted/upto={base_id:012d}")
+            log = log.where(F.col("batch_id") > base_id).unionByName(base.select(*log.columns))
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
-        latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_v")
+        latest = F.max_by(F.struct(*[F.col(c) for c in values + ["batch_id"]]),
+                          F.col("batch_id")).alias("_v")
+        extra = ["batch_id"] if with_batch else []
         return (log.groupBy(*self.keys).agg(latest)
-                .select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]))
+                .select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values + extra]))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current row of every key."""
+        return self._read(spark, with_batch=False)

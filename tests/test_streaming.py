@@ -72,3 +72,22 @@ def test_prepare_and_outcome_streams(spark, tmp_path):
                     key=lambda c: (c[0], -1 if c[1] is None else c[1]))
     assert counts == [("2013-10-22", None, 1), ("2013-10-22", 0, 1), ("2013-10-22", 1, 1)]
     assert [r.project_id for r in spark.read.parquet(late).collect()] == ["p3"]
+
+
+def test_compacted_result_table_reads_the_same(spark, tmp_path):
+    plain = KeyedResultTable(str(tmp_path / "plain"), ["k"], compact_every=10**6)
+    compacting = KeyedResultTable(str(tmp_path / "compacting"), ["k"], compact_every=2)
+    for batch in range(7):
+        rows = [(f"k{(batch * 3 + i) % 5}", batch * 10 + i) for i in range(3)]
+        df = spark.createDataFrame(rows, "k string, v long")
+        plain.write_batch(df, batch)
+        compacting.write_batch(df, batch)
+    # A replay after a failure writes the same rows again.
+    compacting.write_batch(df, 6)
+    for batch in (7, 8):
+        df = spark.createDataFrame([(f"k{batch % 5}", 1000 + batch)], "k string, v long")
+        plain.write_batch(df, batch)
+        compacting.write_batch(df, batch)
+    assert compacting._latest_base(spark) == 8
+    assert sorted(tuple(r) for r in plain.read(spark).collect()) == \
+        sorted(tuple(r) for r in compacting.read(spark).collect())
