@@ -12,21 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign, integer digits, optional point and fraction digits.
-NUMBER_PATTERN = r"^([+-]?)([0-9]*)(\.([0-9]*))?$"
+# Optional sign, then digits with an optional fraction, or a fraction alone:
+# at least one digit in all.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+# The signed integer part of a well-formed number ("-12" of "-12.7", "" of ".5").
+INTEGER_PART = r"^([+-]?[0-9]*)"
 
 
 def lenient_integer(col: Column | str, type_name: str = "int") -> Column:
     """Convert text to ``int`` or ``bigint`` leniently (see module doc).
 
     The integer part is cast directly, never through a double, so long
-    values keep every digit and out-of-range values become NULL.
+    values keep every digit and out-of-range values become NULL.  Two
+    regular expressions per value: one to validate, one to extract.
     """
     text = F.trim(F.col(col) if isinstance(col, str) else col)
-    sign = F.regexp_extract(text, NUMBER_PATTERN, 1)
-    whole = F.regexp_extract(text, NUMBER_PATTERN, 2)
-    fraction = F.regexp_extract(text, NUMBER_PATTERN, 4)
-    well_formed = text.rlike(NUMBER_PATTERN) & ((F.length(whole) + F.length(fraction)) > 0)
-    integer_text = F.concat(F.when(sign == "-", F.lit("-")).otherwise(F.lit("")),
-                            F.when(whole == "", F.lit("0")).otherwise(whole))
-    return F.when(well_formed, integer_text.try_cast(type_name))
+    whole = F.regexp_extract(text, INTEGER_PART, 1)
+    no_digits = whole.isin("", "+", "-")
+    return F.when(text.rlike(NUMBER_PATTERN),
+                  F.when(no_digits, F.lit(0).cast(type_name)).otherwise(whole.try_cast(type_name)))
