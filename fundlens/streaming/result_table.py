@@ -28,9 +28,11 @@ class KeyedResultTable:
         self.compact_every = compact_every
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
-        """foreachBatch sink: store the batch's changed rows, idempotently."""
-        if updates.isEmpty():
-            return
+        """foreachBatch sink: store the batch's changed rows, idempotently.
+
+        The batch's output is computed exactly once (one write, no extra
+        action on it), so its stateful work is not repeated.
+        """
         updates.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
         if batch_id > 0 and batch_id % self.compact_every == 0:
             self._read(updates.sparkSession, with_batch=True).write.mode("overwrite") \
