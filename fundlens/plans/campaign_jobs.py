@@ -33,34 +33,42 @@ def prepare_campaigns_table(spark: SparkSession, base_dir: str,
 
 
 def lenient_cast_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows with the seven numeric text columns converted leniently (junk becomes NULL)."""
     return cleaning.lenient_cast_campaigns(read_campaigns(spark, base_dir))
 
 
 def without_leakage_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows without the columns known only after a campaign ends and the unused flag."""
     return cleaning.drop_leakage_columns(read_campaigns(spark, base_dir))
 
 
 def shifted_campaign_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows whose fields moved one place (country reads exactly 'False')."""
     return cleaning.shifted_rows(read_campaigns(spark, base_dir))
 
 
 def repaired_country_currency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repaired country and three-character currency per raw row, before filling."""
     return cleaning.repair_country_currency(read_campaigns(spark, base_dir))
 
 
 def rows_with_valid_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows whose label converts to 0 or 1, with the converted label."""
     return cleaning.valid_label_rows(read_campaigns(spark, base_dir))
 
 
 def campaign_length_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar days from launch to deadline, in UTC and in Europe/Paris."""
     return cleaning.campaign_days(read_campaigns(spark, base_dir))
 
 
 def preparation_hours_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours from creation to launch, rounded half away from zero to 3 places."""
     return cleaning.preparation_hours(read_campaigns(spark, base_dir))
 
 
 def campaign_text_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lower-cased title, description and keywords and their joined text."""
     return cleaning.campaign_text(read_campaigns(spark, base_dir))
 
 

@@ -14,6 +14,7 @@ TUNING_MIN_DFS = (1, 5, 55, 75, 95)
 
 
 def stop_words(spark: SparkSession, base_dir: str) -> list[str]:
+    """The stop-word list (small and fixed; refused if absurdly large)."""
     return stop_word_list(read_table(spark, base_dir, "stop_words"))
 
 
@@ -23,22 +24,27 @@ def filtered_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def text_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lower-case word tokens of every prepared campaign, with positions."""
     return tf.tokens_long(tf.with_tokens(prepared_campaigns(spark, base_dir)), "tokens")
 
 
 def filtered_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens left after stop-word removal, with positions in the filtered list."""
     return tf.tokens_long(filtered_documents(spark, base_dir), "filtered")
 
 
 def text_vocabulary_table(spark: SparkSession, base_dir: str, min_df: int = 1) -> DataFrame:
+    """Vocabulary with total and document frequencies and a stable index."""
     return tf.vocabulary(filtered_documents(spark, base_dir), min_df)
 
 
 def vocabulary_sizes_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of terms kept at each reported minimum document frequency."""
     return tf.vocabulary_sizes(filtered_documents(spark, base_dir), TUNING_MIN_DFS)
 
 
 def term_count_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, the count of every vocabulary term it holds."""
     docs = filtered_documents(spark, base_dir)
     return tf.term_counts(docs, tf.fitted_vocabulary(docs))
 
@@ -49,24 +55,29 @@ def document_count(spark: SparkSession, base_dir: str) -> int:
 
 
 def idf_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inverse document frequency of every vocabulary term."""
     docs = filtered_documents(spark, base_dir)
     return tf.inverse_document_frequency(tf.vocabulary(docs), document_count(spark, base_dir))
 
 
 def tfidf_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unnormalised TF-IDF weight per document and vocabulary term."""
     docs = filtered_documents(spark, base_dir)
     return tf.tfidf_long(docs, tf.fitted_vocabulary(docs), document_count(spark, base_dir))
 
 
 def top_tfidf_terms(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """The k terms of largest positive TF-IDF weight in each document."""
     docs = filtered_documents(spark, base_dir)
     vocab = tf.fitted_vocabulary(docs)
     return tf.top_terms_per_document(docs, vocab, document_count(spark, base_dir), k)
 
 
 def outcome_terms(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """Per label, the terms held by the most documents and their share."""
     return tf.top_terms_by_outcome(filtered_documents(spark, base_dir), k)
 
 
 def category_index_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country and currency label indexes by falling frequency."""
     return tf.category_indexes(prepared_campaigns(spark, base_dir))

@@ -45,6 +45,7 @@ def _scored(model: PipelineModel, test: DataFrame) -> DataFrame:
 
 
 def split_sides(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The train or test side of every prepared row (by project key)."""
     prepared = prepare_campaigns_table(spark, base_dir)
     return splits.assign_sides(prepared).select("project_id", "exported_at", "side")
 
@@ -70,6 +71,7 @@ def _save_grid(spark: SparkSession, result: tuning.GridResult, path: str, table:
 
 
 def logistic_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hold-out grid search of the logistic model; saves the refitted best with all scores."""
     train, _ = _split(spark, base_dir)
     result = tuning.tune_logistic(train, stop_words(spark, base_dir))
     table = tuning.grid_table(spark, result, ("min_df", "reg_param"), (T.IntegerType(), T.DoubleType()))
@@ -78,6 +80,7 @@ def logistic_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tree_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hold-out grid search of the tree; saves the refitted best with all scores."""
     train, _ = _split(spark, base_dir)
     result = tuning.tune_tree(train, stop_words(spark, base_dir))
     table = tuning.grid_table(spark, result, ("max_depth", "max_bins"), (T.IntegerType(), T.IntegerType()))

@@ -9,24 +9,30 @@ from fundlens.sources import read_table
 
 
 def read_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The delivered campaign_scores table."""
     return read_table(spark, base_dir, "campaign_scores")
 
 
 def predictions_from_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each delivered score with the prediction of its model's decision rule."""
     return evaluation.threshold_predictions(read_scores(spark, base_dir))
 
 
 def score_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label against prediction counts per model."""
     return evaluation.confusion_matrix(read_scores(spark, base_dir))
 
 
 def score_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy, error and threshold per model."""
     return evaluation.accuracy_report(read_scores(spark, base_dir))
 
 
 def score_threshold_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy and true/false-positive rates per model at thresholds 0.1 to 0.9."""
     return evaluation.threshold_accuracy_curve(read_scores(spark, base_dir))
 
 
 def score_calibration_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean score against observed success per probability band and model."""
     return evaluation.score_calibration(read_scores(spark, base_dir))

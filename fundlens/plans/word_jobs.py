@@ -9,48 +9,60 @@ from fundlens.sources import read_table, spread
 
 
 def read_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The text_lines table, spread over all cores when it is a single split."""
     return spread(read_table(spark, base_dir, "text_lines"))
 
 
 def word_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Case-sensitive count of every space-separated word (the empty word included)."""
     return words.word_count(read_lines(spark, base_dir))
 
 
 def trimmed_word_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts without the empty pieces at line ends."""
     return words.word_count(read_lines(spark, base_dir), trimmed=True)
 
 
 def folded_word_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts merged by lower-cased form."""
     return words.fold_case(words.word_count(read_lines(spark, base_dir)))
 
 
 def most_frequent_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k most frequent words, ties by code point."""
     return words.ranked_words(words.word_count(read_lines(spark, base_dir)), k)
 
 
 def line_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per line and space-separated piece, with its position."""
     return words.split_words(read_lines(spark, base_dir))
 
 
 def file_word_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Case-sensitive word counts per source file."""
     return words.word_count_by_file(read_lines(spark, base_dir))
 
 
 def top_file_words(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """The k most frequent non-empty words of every file."""
     return words.top_words_per_file(words.word_count_by_file(read_lines(spark, base_dir)), k)
 
 
 def case_variant_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lower-cased forms reached by several distinct words, with their totals."""
     return words.case_variants(words.word_count(read_lines(spark, base_dir)))
 
 
 def distinct_word_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """HyperLogLog estimates of distinct words, case-sensitive and folded."""
     return words.approx_distinct_words(read_lines(spark, base_dir))
 
 
 def frequent_word_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words above 0.1% of all words, with over-estimates bounded by 0.05%."""
     return sketches.frequent_words(read_lines(spark, base_dir))
 
 
 def corpus_word_report(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The top words under the four counting variants."""
     return words.word_report(read_lines(spark, base_dir), k)
