@@ -154,3 +154,38 @@ def test_idf_weights_equal_mllib_idf(spark, sf001):
     assert len(pairs) == len(other)
     for a, b in zip(pairs, other):
         assert a.tfidf.toArray().tolist() == pytest.approx(b.idf.toArray().tolist(), rel=1e-12, abs=1e-12)
+
+
+def test_batch_scores_cover_every_row_and_repeat(spark, sf001):
+    first = jobs.saved_model_scores(spark, sf001).collect()
+    again = jobs.saved_model_scores(spark, sf001).collect()
+    assert len(first) == prepared_campaigns(spark, sf001).count()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    for r in first:
+        assert 0.0 <= r.probability <= 1.0
+        assert r.prediction == (1 if r.probability > 0.5 else 0)
+
+
+def test_coefficients_name_every_feature(spark, sf001):
+    rows = jobs.logistic_coefficient_table(spark, sf001).collect()
+    assert rows[0].feature_index == -1 and rows[0].feature_name == "(intercept)"
+    indexes = [r.feature_index for r in rows[1:]]
+    assert indexes == list(range(len(indexes)))
+    names = [r.feature_name for r in rows[1:]]
+    assert {"days_campaign", "hours_prepa", "goal"} <= set(names)
+    assert any(n.startswith("tfidf:") for n in names) and any(n.startswith("country2=") for n in names)
+
+
+def test_one_hot_slots_follow_train_labels(spark, sf001):
+    train, test = splits.split(prepared_campaigns(spark, sf001))
+    country_labels = [r.country2 for r in train.groupBy("country2").count()
+                      .orderBy(F.desc("count"), F.asc("country2")).collect()]
+    rows = jobs.category_one_hot(spark, sf001).collect()
+    test_rows = test.select("project_id", "exported_at", "country2").collect()
+    assert len(rows) == len(test_rows)
+    label_of = {(r.project_id, r.exported_at): r.country2 for r in test_rows}
+    for r in rows:
+        assert r.country_width == len(country_labels)
+        label = label_of[(r.project_id, r.exported_at)]
+        expected = country_labels.index(label) if label in country_labels else None
+        assert r.country_slot == expected
