@@ -55,7 +55,12 @@ def tokenize(col: Column | str) -> Column:
 
 
 def remove_stop_words(tokens: Column | str, stop_words: Iterable[str]) -> Column:
-    """Drop tokens equal to a stop word, ignoring case; order and repeats stay."""
+    """Drop tokens equal to a stop word, ignoring case; order and repeats stay.
+
+    A column expression for short lists (each token is compared with every
+    entry); the feature jobs use MLlib's ``StopWordsRemover``, a hash-set
+    lookup with the same result.
+    """
     stops = sorted({w.lower() for w in stop_words})
     stop_array = F.array(*[F.lit(w) for w in stops]) if stops else F.array().cast("array<string>")
     return F.filter(_col(tokens), lambda x: ~F.array_contains(stop_array, F.lower(x)))
