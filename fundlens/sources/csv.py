@@ -67,7 +67,7 @@ def malformed_records(spark: SparkSession, path: str,
             .select(F.col(first), F.col(CORRUPT).alias("record")))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              multi_line: bool = False) -> DataFrame:
     """Generic CSV with a header: the declared schema when given, otherwise
     types inferred by an extra pass over the data.  Malformed rows become

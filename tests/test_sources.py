@@ -51,3 +51,15 @@ def test_parquet_sink_refuses_existing_path(spark, tmp_path):
     write_parquet(df, str(tmp_path / "t"))
     with pytest.raises(Exception):
         write_parquet(df, str(tmp_path / "t"))
+
+
+def test_generic_csv_infers_types_or_uses_a_schema(spark, tmp_path):
+    from fundlens.sources.csv import read_csv
+    (tmp_path / "g").mkdir()
+    # Made-up rows: one integer column, one text column with a quoted comma.
+    (tmp_path / "g" / "a.csv").write_text('goal,name\n100,"a, b"\n250,c\n')
+    inferred = read_csv(spark, str(tmp_path / "g"))
+    assert dict(inferred.dtypes) == {"goal": "int", "name": "string"}
+    assert sorted(tuple(r) for r in inferred.collect()) == [(100, "a, b"), (250, "c")]
+    declared = read_csv(spark, str(tmp_path / "g"), schema="goal string, name string")
+    assert sorted(tuple(r) for r in declared.collect()) == [("100", "a, b"), ("250", "c")]
