@@ -66,3 +66,26 @@ def test_folding_keeps_totals_and_ignores_case(spark, lines):
     a = {r.word: r["count"] for r in folded.collect()}
     b = {r.word: r["count"] for r in words.fold_case(words.word_count(upper)).collect()}
     assert a == b
+
+
+EPOCHS = st.integers(min_value=1_200_000_000, max_value=1_500_000_000)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(EPOCHS, EPOCHS), min_size=1, max_size=40))
+def test_hours_and_days_match_definition(spark, pairs):
+    import datetime as dt
+    from decimal import ROUND_HALF_UP, Decimal
+    from zoneinfo import ZoneInfo
+
+    from fundlens.functions import days_between_in_zone, hours_between
+
+    df = spark.createDataFrame(pairs, "a long, b long")
+    rows = df.select(hours_between("a", "b").alias("h"),
+                     days_between_in_zone("a", "b", "Europe/Paris").alias("d")).collect()
+    paris = ZoneInfo("Europe/Paris")
+    for (a, b), r in zip(pairs, rows):
+        exact = (Decimal(a - b) / Decimal(3600)).copy_abs().quantize(Decimal("0.001"), ROUND_HALF_UP)
+        assert r.h == float(exact if a >= b else -exact)
+        day = lambda s: dt.datetime.fromtimestamp(s, paris).date()
+        assert r.d == (day(a) - day(b)).days
