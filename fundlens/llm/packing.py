@@ -82,18 +82,26 @@ class WordEncoder(dict):
         self[word] = number = len(self)
         return number
 
-    def encode(self, texts: Iterator[bytes]) -> Iterator[np.ndarray]:
-        """The ids of each text."""
-        for text in texts:
-            if len(self) > WORD_CACHE:
-                self.forget()
-            if b"<|" not in text:
-                text = _PUNCTUATION.sub(rb" \1", text.lower())
-            words = np.array([self[word] for word in text.split()], dtype=np.int64)
-            if self.fresh:
-                self._store()
-            counts = self.begins[words + 1] - self.begins[words]
-            yield self.ids[np.repeat(self.begins[words], counts) + ranges(counts)]
+    def _numbers(self, text: bytes) -> np.ndarray:
+        if len(self) > WORD_CACHE:
+            self.forget()
+        if b"<|" not in text:
+            text = _PUNCTUATION.sub(rb" \1", text.lower())
+        words = np.array([self[word] for word in text.split()], dtype=np.int64)
+        if self.fresh:
+            self._store()
+        return words
+
+    def encode(self, text: bytes) -> np.ndarray:
+        """The ids of a text."""
+        words = self._numbers(text)
+        counts = self.begins[words + 1] - self.begins[words]
+        return self.ids[np.repeat(self.begins[words], counts) + ranges(counts)]
+
+    def count(self, text: str) -> int:
+        """The number of ids of a text."""
+        words = self._numbers(text.encode())
+        return int((self.begins[words + 1] - self.begins[words]).sum())
 
     def _store(self) -> None:
         used = self.begins[-1]
@@ -104,7 +112,8 @@ class WordEncoder(dict):
         self.fresh = []
 
 
-def _encoder(path: str) -> WordEncoder:
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder that this worker keeps for a tokenizer file."""
     if path not in _encoders:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         _encoders[path] = WordEncoder(path)
@@ -120,13 +129,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048) -> Da
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path)
         for batch in batches:
             data, offsets = flat_text(batch.column("text"))
-            texts = (data[a:b].tobytes() for a, b in zip(offsets, offsets[1:]))
             rows = []
-            for row, ids in enumerate(encoder.encode(texts)):
-                ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
+            for row, (a, b) in enumerate(zip(offsets, offsets[1:])):
+                ids = np.append(encoder.encode(data[a:b].tobytes()), np.uint32(END_ID)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), length)):
                     part = ids[start:start + length]
                     rows.append((row, piece, start, len(part), zlib.crc32(part.tobytes())))
