@@ -41,7 +41,7 @@ SWEEPS, BURN_IN, STRENGTH = 12, 4, 2.0
 #: The same for the restaurant that each text is.
 TEXT_DISCOUNT, TEXT_STRENGTH = 0.7, 20.0
 #: Word counts that every task may hold; the words beyond are looked up by a join.
-COMMON_WORDS = 1 << 20
+COMMON_WORDS = 1 << 19
 
 _CELLS = CLASSES ** (ORDER + 1)
 _BLOCK = CLASSES ** ORDER
@@ -287,7 +287,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     words = counts.where("kind = 'word'").select(F.col("key").alias("word"), "n", "tables")
     total, kinds, tables, once, twice = (x or 0 for x in words.agg(
         F.sum("n"), F.count("*"), F.sum("tables"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
-    common = _common_words(words).toPandas().sort_values("word")
+    common = _common_words(words).toArrow().sort_by("word")
     shared = docs.sparkSession.sparkContext.broadcast(
         (*fit_letter_model(counts), *(common[c].to_numpy() for c in ("word", "n", "tables"))))
     scale = float(np.log10(total + 0.5 * (kinds + 1)))
