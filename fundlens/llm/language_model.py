@@ -2,12 +2,12 @@
 
 A text is its lower-cased words and an end.  Each text is a restaurant; what it has
 not served yet comes from that of the corpus, which all texts share.  Its new tables spell their word, letter by letter, in
-restaurants for the four letters before.  Each new table there sends a customer
+restaurants for the three letters before.  Each new table there sends a customer
 on to the restaurant of the context one letter shorter, which several contexts
 share.  Gibbs sweeps reseat the customers dish by dish, and scores average the
 predictive probabilities over sweeps, so even a word never seen gets its due.
 
-Letters fall into 32 classes, so the model never has more than 2**25
+Letters fall into 32 classes, so the model never has more than 2**20
 probabilities however large the corpus is; a second table tells the bytes of a
 class apart.  A plain word-frequency model serves as the measure to beat.
 """
@@ -25,7 +25,7 @@ from fundlens.llm.text_arrays import ASCII_LOWER, IS_SPACE, byte_hashes, ranges,
 from fundlens.session import reliable_checkpoint
 
 #: Letters of context, and bits of a class.
-ORDER, BITS = 4, 5
+ORDER, BITS = 3, 5
 CLASSES = 1 << BITS
 #: The classes: end, gap, a to z, digits, other ASCII, first bytes and later bytes of longer characters.
 END, GAP = 0, 1
@@ -39,7 +39,7 @@ MIXED = 28
 
 SWEEPS, BURN_IN, STRENGTH = 12, 4, 2.0
 #: The same for the restaurant that each text is.
-TEXT_DISCOUNT, TEXT_STRENGTH = 0.7, 20.0
+TEXT_DISCOUNT, TEXT_STRENGTH = 0.8, 20.0
 #: Word counts that every task may hold; the words beyond are looked up by a join.
 COMMON_WORDS = 1 << 19
 
