@@ -26,7 +26,7 @@ from fundlens.session import reliable_checkpoint
 #: The id that ends every document.
 END_ID = 0
 #: Distinct words whose ids a worker remembers.
-WORD_CACHE = 1_000_000
+WORD_CACHE = 1_500_000
 #: Pieces that one lot holds on average.
 LOT_PIECES = 4096
 ISLANDS = 2
@@ -34,7 +34,9 @@ EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 4
 
-_PUNCTUATION = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
+#: Punctuation after a letter and before white space; tokenizers part it from the word anyway.
+_STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
+_MARKS = "!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -68,14 +70,19 @@ class WordEncoder(dict):
 
     def forget(self) -> None:
         self.clear()
+        self.marks: dict[str, list[int]] = {}
         self.ids = np.zeros(0, np.uint32)
         self.begins = np.zeros(1, np.int64)
 
     def __missing__(self, word: bytes) -> int:
         text = word.decode()
-        if text.isalpha() and text.islower() and is_normalized("NFC", text):
-            letters = "".join([self.letters[c] for c in text])
-            ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
+        core = text.rstrip(_MARKS)
+        if core.isalpha() and core.islower() and is_normalized("NFC", core):
+            marks = text[len(core):]
+            if marks not in self.marks:
+                self.marks[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
+            letters = "".join([self.letters[c] for c in core])
+            ids = [token.id for token in self.tokenizer.model.tokenize(letters)] + self.marks[marks]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         self.fresh.append(ids)
@@ -86,7 +93,7 @@ class WordEncoder(dict):
         if len(self) > WORD_CACHE:
             self.forget()
         if b"<|" not in text:
-            text = _PUNCTUATION.sub(rb" \1", text.lower())
+            text = _STOP.sub(rb" \1", text.lower())
         words = np.array([self[word] for word in text.split()], dtype=np.int64)
         if self.fresh:
             self._store()
@@ -104,11 +111,15 @@ class WordEncoder(dict):
         return int((self.begins[words + 1] - self.begins[words]).sum())
 
     def _store(self) -> None:
-        used = self.begins[-1]
         sizes = np.array([len(ids) for ids in self.fresh], dtype=np.int64)
-        more = np.array([i for ids in self.fresh for i in ids], dtype=np.uint32)
-        self.begins = np.concatenate([self.begins, used + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids[:used], more])
+        first = len(self) - len(sizes)
+        stops = self.begins[first] + np.cumsum(sizes)
+        if len(self) >= len(self.begins):
+            self.begins = np.concatenate([self.begins, np.zeros(len(self) + 1, np.int64)])
+        if stops[-1] > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(int(stops[-1]), np.uint32)])
+        self.ids[self.begins[first]:stops[-1]] = [i for ids in self.fresh for i in ids]
+        self.begins[first + 1:len(self) + 1] = stops
         self.fresh = []
 
 
