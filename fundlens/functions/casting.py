@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, then digits with an optional fraction, or a fraction alone:
-# at least one digit in all.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+# at least one digit in all.  \z, unlike $, does not accept a final line break.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # The signed integer part of a well-formed number ("-12" of "-12.7", "" of ".5").
 INTEGER_PART = r"^([+-]?[0-9]*)"
 

@@ -23,7 +23,7 @@ def epoch_day_number(seconds: Column | str) -> Column:
 def epoch_to_utc_date(seconds: Column | str) -> Column:
     """UTC calendar date of an epoch instant (exact for every ``bigint``)."""
     days = epoch_day_number(seconds)
-    in_range = F.abs(days) < 100_000_000
+    in_range = days.between(-100_000_000, 100_000_000)
     return F.when(in_range, F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int")))
 
 
@@ -37,7 +37,7 @@ def epoch_to_local_wall_time(seconds: Column | str, zone: str) -> Column:
     s = _col(seconds)
     utc_wall = F.timestamp_add("SECOND", s, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
-    return F.when(F.abs(s) < MAX_TIMESTAMP_SECONDS, local)
+    return F.when(s.between(-MAX_TIMESTAMP_SECONDS, MAX_TIMESTAMP_SECONDS), local)
 
 
 def days_between_in_zone(end_seconds: Column | str, start_seconds: Column | str,
@@ -47,7 +47,8 @@ def days_between_in_zone(end_seconds: Column | str, start_seconds: Column | str,
         return days_between_utc(end_seconds, start_seconds)
     end = F.to_date(epoch_to_local_wall_time(end_seconds, zone))
     start = F.to_date(epoch_to_local_wall_time(start_seconds, zone))
-    return F.datediff(end, start)
+    # Instants beyond the range of timestamps are counted in UTC days.
+    return F.coalesce(F.datediff(end, start), days_between_utc(end_seconds, start_seconds))
 
 
 def hours_between(end_seconds: Column | str, start_seconds: Column | str,

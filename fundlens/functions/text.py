@@ -51,7 +51,7 @@ def split_on_spaces_trimmed(col: Column | str) -> Column:
 def tokenize(col: Column | str) -> Column:
     """Lower-case and cut at runs of non-word characters, dropping empty pieces."""
     pieces = F.split(F.lower(_col(col)), TOKEN_SEPARATOR, -1)
-    return F.filter(pieces, lambda x: x != "")
+    return F.array_remove(pieces, "")
 
 
 def remove_stop_words(tokens: Column | str, stop_words: Iterable[str]) -> Column:

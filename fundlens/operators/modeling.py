@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import (ElementwiseProduct, OneHotEncoder, RegexTokenizer, StringIndexer,
@@ -59,6 +60,15 @@ def text_stages(stop_words: Sequence[str], text: str = "text") -> list[Transform
     return [tokenizer, tf.stop_word_remover(stop_words)]
 
 
+def fit_categories(train: DataFrame, categories: Sequence[str] = CATEGORY_FEATURES) -> list[Transformer]:
+    """Label indexes by falling frequency, and their indicators."""
+    indexed, onehot = ([f"{c}_{kind}" for c in categories] for kind in ("indexed", "onehot"))
+    indexer = StringIndexer(inputCols=list(categories), outputCols=indexed,
+                            handleInvalid="keep", stringOrderType="frequencyDesc").fit(train)
+    encoder = OneHotEncoder(inputCols=indexed, outputCols=onehot, dropLast=True)
+    return [indexer, encoder.fit(indexer.transform(train.select(*categories).limit(1)))]
+
+
 def fit_features(train: DataFrame, stop_words: Sequence[str],
                  settings: FeatureSettings = FeatureSettings()) -> FittedFeatures:
     """Fit every feature stage on ``train``: one pass for the vocabulary and its
@@ -82,12 +92,8 @@ def fit_features(train: DataFrame, stop_words: Sequence[str],
                                  scalingVec=Vectors.dense([r.idf for r in weighted]))
         stages += [counter, idf]
         inputs.append("tfidf")
-    indexed_cols = [f"{c}_indexed" for c in settings.categories]
     onehot_cols = [f"{c}_onehot" for c in settings.categories]
-    indexer = StringIndexer(inputCols=list(settings.categories), outputCols=indexed_cols,
-                            handleInvalid="keep", stringOrderType="frequencyDesc").fit(train)
-    encoder = OneHotEncoder(inputCols=indexed_cols, outputCols=onehot_cols, dropLast=True)
-    encoder_model = encoder.fit(indexer.transform(train.select(*settings.categories).limit(1)))
+    indexer, encoder_model = fit_categories(train, settings.categories)
     inputs += list(settings.numeric) + onehot_cols
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="error")
     stages += [indexer, encoder_model, assembler]
@@ -116,8 +122,17 @@ def fit_pipeline(train: DataFrame, stop_words: Sequence[str], classifier,
                  settings: FeatureSettings = FeatureSettings()) -> PipelineModel:
     """Features and classifier fitted on ``train`` only, as one PipelineModel."""
     features = fit_features(train, stop_words, settings)
-    model = classifier.fit(features.transform(train.withColumn(LABEL, F.col(LABEL).cast("double"))))
-    return PipelineModel(stages=list(features.stages) + [model])
+    return PipelineModel(stages=list(features.stages) + [fit_classifier(classifier, features, train)])
+
+
+def fit_classifier(classifier, features: FittedFeatures, train: DataFrame):
+    """Fit on features that are computed once and kept for the solver's passes."""
+    rows = features.transform(train.withColumn(LABEL, F.col(LABEL).cast("double"))).select("features", LABEL)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return classifier.fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("project_id", "exported_at")) -> DataFrame:

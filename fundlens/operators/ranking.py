@@ -26,13 +26,10 @@ def top_k(df: DataFrame, order_cols: list[Column], k: int, rank_col: str = "rank
                            rank_col).drop("_all")
 
 
-def first_k_ranked(df: DataFrame, order_cols: list[Column], k: int, rank_col: str = "rank",
-                   small_input_factor: int = 4) -> DataFrame:
+def first_k_ranked(df: DataFrame, order_cols: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows of a total order with dense ranks 1..k, for large k.
 
-    With at most ``small_input_factor`` x k rows, a per-partition top-k merged in
-    one task is cheapest.  Beyond that the rows are range-partitioned and sorted
-    (distributed), checkpointed so partition contents stay fixed, and each row's
+    The rows are range-partitioned and sorted, checkpointed so partition contents stay fixed, and each row's
     rank is its partition's offset plus its position inside the partition, read
     from ``monotonically_increasing_id``; only the partitions holding the first k
     rows are kept.  No task ever holds more than its own range.
@@ -40,8 +37,6 @@ def first_k_ranked(df: DataFrame, order_cols: list[Column], k: int, rank_col: st
     from fundlens.session import reliable_checkpoint
 
     rows = reliable_checkpoint(df)
-    if rows.count() <= small_input_factor * k:
-        return top_k(rows, order_cols, k, rank_col)
     slots = rows.sparkSession.sparkContext.defaultParallelism
     ordered = reliable_checkpoint(rows.repartitionByRange(max(slots, rows.rdd.getNumPartitions()),
                                                           *order_cols)

@@ -1,66 +1,21 @@
-"""Frequent items with bounded error, from mergeable per-partition summaries.
-
-Each input partition counts its own words exactly (pandas, vectorised) and
-keeps only its ``capacity`` most frequent ones, remembering the largest count
-it dropped (its floor).  Any word's count in a partition is at most that
-partition's floor when the word is missing from its summary.  The estimate
-
-    est(w) = sum over partitions of (count if kept else floor)
-
-is therefore never below the true count and exceeds it by at most the sum of
-floors, which is below total / (capacity + 1).  Only summaries are shuffled:
-at most ``capacity`` rows per input partition, whatever the skew.
-"""
+"""Frequent items from Spark's mergeable top-k sketch."""
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.session import reliable_checkpoint
-
-SUMMARY_SCHEMA = "word string, count long, floor long, total long"
-
-
-def _summarise(capacity: int):
-    def run(batches):
-        parts, total = [], 0
-        for batch in batches:
-            pieces = batch["value"].str.split(" ", regex=False).explode()
-            total += len(pieces)
-            parts.append(pieces.value_counts(sort=False))
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=0).sum().sort_values(ascending=False, kind="stable")
-        kept = counts.iloc[:capacity]
-        floor = int(counts.iloc[capacity]) if len(counts) > capacity else 0
-        out = pd.DataFrame({"word": kept.index.astype(object), "count": kept.values.astype("int64")})
-        out["floor"] = floor
-        out["total"] = 0
-        marker = pd.DataFrame({"word": [None], "count": [0], "floor": [floor], "total": [total]})
-        yield pd.concat([out, marker], ignore_index=True)
-    return run
+#: Words that the sketch follows, and the most it reports.
+TRACKED, REPORTED = 10_000, 2_000
 
 
-def frequent_words(lines: DataFrame, support: float = 0.001, error: float = 0.0005,
-                   value: str = "value") -> DataFrame:
-    """Words whose count may exceed ``support`` x N, with over-estimated counts.
+def frequent_words(lines: DataFrame, support: float = 0.001, value: str = "value") -> DataFrame:
+    """Words that make up more than ``support`` of all words, with approximate counts.
 
-    Guarantees: every word above ``support`` x N is reported; each estimate
-    lies in [true, true + ``error`` x N]; so no reported word is below
-    (``support`` - ``error``) x N.
+    One pass: every task sketches its own lines, and only sketches are shuffled.
+    An estimate errs by at most a small multiple of N / ``TRACKED``.
     """
-    capacity = math.ceil(1.0 / error)
-    summaries = reliable_checkpoint(lines.select(F.col(value).alias("value"))
-                                    .mapInPandas(_summarise(capacity), SUMMARY_SCHEMA))
-    meta = summaries.where(F.col("word").isNull()).agg(
-        F.coalesce(F.sum("floor"), F.lit(0)).alias("floors"),
-        F.coalesce(F.sum("total"), F.lit(0)).alias("n")).first()
-    floors, n = int(meta["floors"]), int(meta["n"])
-    estimates = (summaries.where(F.col("word").isNotNull())
-                 .groupBy("word").agg(F.sum(F.col("count") - F.col("floor")).alias("partial"))
-                 .select("word", (F.col("partial") + F.lit(floors)).cast("bigint").alias("count")))
-    return estimates.where(F.col("count") > F.lit(support * n))
+    words = lines.select(F.explode(F.split(F.col(value), " ", -1)).alias("word"))
+    found = words.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(word, {REPORTED}, {TRACKED})").alias("top"))
+    return (found.select("n", F.inline("top")).where(F.col("count") > F.col("n") * support)
+            .select(F.col("item").alias("word"), "count"))

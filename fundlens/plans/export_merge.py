@@ -31,6 +31,9 @@ from fundlens.plans.campaign_jobs import read_campaigns
 from fundlens.schemas import PREPARED_COLUMNS, PREPARED_SCHEMA
 from fundlens.session import fresh_path, list_names, read_text_file, write_text_file
 
+#: Export days that one commit merges when many are pending.
+DAYS_PER_COMMIT = 365
+
 _VALUE_COLUMNS = [c for c in PREPARED_COLUMNS if c not in ("project_id", "exported_at")]
 
 
@@ -117,21 +120,22 @@ class PreparedCampaignStore:
             chosen = chosen[:max_batches]
         if not chosen:
             return []
-        batch = raw.where(export_day().isin([F.lit(d).cast("date") for d in chosen]))
+        # The range reaches the scan; the list of days only drops gaps within it.
+        first, last = (F.lit(d).cast("timestamp_ntz") for d in (min(chosen), max(chosen)))
+        batch = raw.where((F.col("exported_at") >= first) & (F.col("exported_at") < last + F.expr("INTERVAL 1 DAY"))
+                          & export_day().isin([F.lit(d).cast("date") for d in chosen]))
         self._commit("delta", batch_versions(batch), chosen)
         live, _ = self._layers()
         if sum(1 for c in live if c["kind"] == "delta") >= self.compact_every:
             self.compact()
         return chosen
 
-    def apply_all(self, raw: DataFrame, batches_per_commit: int | None = None) -> int:
-        """Apply every pending day, ``batches_per_commit`` days per commit."""
-        applied = 0
-        while True:
-            done = self.apply(raw, max_batches=batches_per_commit)
-            if not done:
-                return applied
-            applied += len(done)
+    def apply_all(self, raw: DataFrame, batches_per_commit: int = DAYS_PER_COMMIT) -> int:
+        """Apply every pending day in date order; a stopped run resumes after its last commit."""
+        pending = self.pending_days(raw)
+        for i in range(0, len(pending), batches_per_commit):
+            self.apply(raw, pending[i:i + batches_per_commit])
+        return len(pending)
 
 
 def merged_campaign_exports(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:

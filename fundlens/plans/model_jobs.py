@@ -22,9 +22,9 @@ from pyspark.sql import types as T
 from fundlens.functions.vectors import vector_entries, vector_width
 from fundlens.operators import modeling, splits, tuning
 from fundlens.operators.evaluation import accuracy_of
-from fundlens.plans.campaign_jobs import prepare_campaigns_table
+from fundlens.plans.campaign_jobs import prepare_campaigns_table, prepared_campaigns
 from fundlens.plans.feature_jobs import stop_words
-from fundlens.session import durable_area, path_exists
+from fundlens.session import durable_area, fresh_path, path_exists
 
 SCORED_COLUMNS = ["project_id", "exported_at", "final_status"]
 
@@ -46,8 +46,7 @@ def _scored(model: PipelineModel, test: DataFrame) -> DataFrame:
 
 def split_sides(spark: SparkSession, base_dir: str) -> DataFrame:
     """The train or test side of every prepared row (by project key)."""
-    prepared = prepare_campaigns_table(spark, base_dir)
-    return splits.assign_sides(prepared).select("project_id", "exported_at", "side")
+    return splits.assign_sides(prepared_campaigns(spark, base_dir)).select("project_id", "exported_at", "side")
 
 
 def logistic_test_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -141,17 +140,12 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def saved_model_scores(spark: SparkSession, base_dir: str, name: str = "tree") -> DataFrame:
-    """Score every prepared campaign with a saved model; no refitting.
-
-    The tree model saved by the tree training job is used; it is trained
-    first only when no saved model exists yet.
-    """
+    """Score every prepared campaign with a model that a training job has saved; nothing is fitted."""
     path = model_path(spark, base_dir, name)
     if not path_exists(spark, f"{path}/metadata"):
-        tree_test_scores(spark, base_dir).count()
+        raise FileNotFoundError(f"no model {name!r} is saved at {path}; run its training job first")
     model = modeling.load_model(path)
-    prepared = prepare_campaigns_table(spark, base_dir)
-    return modeling.score(model, prepared).select("project_id", "exported_at", "probability",
+    return modeling.score(model, prepared_campaigns(spark, base_dir)).select("project_id", "exported_at", "probability",
                                                  "prediction")
 
 
@@ -160,14 +154,14 @@ def save_reload_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Both models score the same rows in one pass, so the comparison needs no join.
     """
-    train, test = _split(spark, base_dir)
+    table = fresh_path(spark, "prepared_campaigns")
+    train, _ = splits.split(prepare_campaigns_table(spark, base_dir, table))
     model = modeling.fit_pipeline(train, stop_words(spark, base_dir), modeling.logistic())
     path = model_path(spark, base_dir, "logistic_reload_check")
     modeling.save_model(model, path)
     fresh = spark.newSession()
-    reloaded = modeling.load_model(path)
-    rows = fresh.read.parquet(*test.inputFiles()).where(
-        splits.in_holdout("project_id", splits.SPLIT_SEED, 0.1))
+    reloaded = PipelineModel.read().session(fresh).load(path)
+    rows = fresh.read.parquet(table).where(splits.in_holdout("project_id", splits.SPLIT_SEED, 0.1))
     before = model.transform(rows).select(
         *rows.columns, F.col("prediction").cast("int").alias("prediction_before"),
         vector_to_array("probability")[1].alias("probability_before"))
@@ -180,10 +174,8 @@ def save_reload_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label indicators fitted on train rows, applied to test rows."""
-    train, test = _split(spark, base_dir)
-    features = modeling.fit_features(train, stop_words(spark, base_dir))
-    stages = [s for s in features.stages if type(s).__name__ in ("StringIndexerModel", "OneHotEncoderModel")]
-    encoded = PipelineModel(stages=stages).transform(test)
+    train, test = splits.split(prepared_campaigns(spark, base_dir))
+    encoded = PipelineModel(stages=modeling.fit_categories(train)).transform(test)
 
     def slot(col: str):
         entries = vector_entries(col)
@@ -209,8 +201,7 @@ def logistic_coefficient_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Intercept and per-feature coefficients of the logistic model with feature names."""
     train, _ = _split(spark, base_dir)
     features = modeling.fit_features(train, stop_words(spark, base_dir))
-    vec = features.transform(train.withColumn("final_status", F.col("final_status").cast("double")))
-    model = modeling.logistic().fit(vec)
+    model = modeling.fit_classifier(modeling.logistic(), features, train)
     coefficients = model.coefficients.toArray().tolist()
     rows = [(-1, "(intercept)", float(model.intercept))]
     rows += [(i, name, float(c)) for i, (name, c) in enumerate(zip(features.feature_names, coefficients))]

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.operators import sketches, words
-from fundlens.sources import read_table, spread
+from fundlens.sources import read_table
 
 
 def read_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The text_lines table, spread over all cores when it is a single split."""
-    return spread(read_table(spark, base_dir, "text_lines"))
+    """The text_lines table."""
+    return read_table(spark, base_dir, "text_lines")
 
 
 def word_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:

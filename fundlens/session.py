@@ -112,15 +112,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (commit markers, metadata) through Hadoop."""
+    """Write a small text file (commit markers, metadata) through Hadoop.
+
+    The file gets its name only when it is complete, so no reader sees half of it.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    unfinished = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f"_{uuid.uuid4().hex}.tmp")
+    out = fs.create(unfinished, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(unfinished, hpath):
+        raise FileExistsError(f"{path} exists already")
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:

@@ -4,13 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# The list is a model parameter shipped with every task; refuse absurd sizes.
-MAX_STOP_WORDS = 100_000
-
 
 def stop_word_list(table: DataFrame, column: str = "word") -> list[str]:
-    words = [r[0] for r in table.select(column).where(f"{column} IS NOT NULL")
-             .limit(MAX_STOP_WORDS + 1).collect()]
-    if len(words) > MAX_STOP_WORDS:
-        raise ValueError(f"stop-word table has more than {MAX_STOP_WORDS} entries")
-    return sorted(set(words))
+    return sorted({r[0] for r in table.select(column).where(f"{column} IS NOT NULL").distinct().collect()})

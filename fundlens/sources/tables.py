@@ -13,17 +13,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(base_dir, name))
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core when a scan yields fewer splits than the cluster has slots.
-
-    A small file with one row group is a single task, which would run all
-    per-row work (regular expressions, tokenizing, model transforms) on one
-    core.  Only then is it spread round-robin over the default parallelism;
-    a large input already has more splits than slots and is left untouched,
-    so no shuffle is added at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

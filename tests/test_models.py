@@ -135,11 +135,13 @@ def test_cut_trees_score_like_refits(spark, prepared01, sf01):
     train, _ = splits.split(prepared01)
     depths, bins = (1, 2, 4, 7), (2, 20)
     fast = tuning.tune_tree(train, words, max_depths=depths, max_bins=bins)
-    slow = tuning.tune_tree_refitting(train, words, max_depths=depths, max_bins=bins)
-    assert [s[:2] for s in fast.scores] == [s[:2] for s in slow.scores]
-    for a, b in zip(fast.scores, slow.scores):
-        assert math.isclose(a[2], b[2], rel_tol=1e-12), (a, b)
-    assert fast.best_index == slow.best_index
+    fit_part, val_part = splits.split(train, splits.TUNING_SEED, 0.3)
+    features = modeling.fit_features(fit_part, words)
+    held_out = features.transform(val_part).cache()
+    assert [s[:2] for s in fast.scores] == [(d, b) for d in depths for b in bins]
+    for depth, bin_count, score in fast.scores:
+        refitted = modeling.fit_classifier(modeling.decision_tree(depth, bin_count), features, fit_part)
+        assert math.isclose(score, accuracy_of(refitted.transform(held_out)), rel_tol=1e-12)
 
 
 def test_idf_weights_equal_mllib_idf(spark, sf001):
@@ -156,7 +158,13 @@ def test_idf_weights_equal_mllib_idf(spark, sf001):
         assert a.tfidf.toArray().tolist() == pytest.approx(b.idf.toArray().tolist(), rel=1e-12, abs=1e-12)
 
 
+def test_scoring_without_a_saved_model_fails(spark, sf001):
+    with pytest.raises(FileNotFoundError):
+        jobs.saved_model_scores(spark, sf001, "never_trained")
+
+
 def test_batch_scores_cover_every_row_and_repeat(spark, sf001):
+    jobs.tree_test_scores(spark, sf001)
     first = jobs.saved_model_scores(spark, sf001).collect()
     again = jobs.saved_model_scores(spark, sf001).collect()
     assert len(first) == prepared_campaigns(spark, sf001).count()

@@ -7,9 +7,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fundlens.functions import lenient_integer, split_on_spaces, split_on_spaces_trimmed
+from fundlens.functions.dates import days_between_in_zone
 from fundlens.operators import words
 
-NUMBERISH = st.text(alphabet=" +-.0123456789eax", max_size=12)
+NUMBERISH = st.text(alphabet=" +-.0123456789eax\n\r", max_size=12)
 LINES = st.text(alphabet=" ab\tAB.é", max_size=12)
 
 
@@ -89,3 +90,10 @@ def test_hours_and_days_match_definition(spark, pairs):
         assert r.h == float(exact if a >= b else -exact)
         day = lambda s: dt.datetime.fromtimestamp(s, paris).date()
         assert r.d == (day(a) - day(b)).days
+
+
+def test_campaign_days_of_extreme_instants(spark):
+    low, high = -2**63, 2**63 - 1
+    rows = spark.createDataFrame([(low, low), (high, high), (86400, 0), (None, 0)], "a long, b long")
+    for zone in ("UTC", "Europe/Paris"):
+        assert [r[0] for r in rows.select(days_between_in_zone("a", "b", zone)).collect()] == [0, 0, 1, None]

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from fundlens.operators import words
 from fundlens.schemas import CAMPAIGN_SCHEMA, RAW_TEXT_COLUMNS, TEXT_LINE_SCHEMA
 from fundlens.streaming.outcome_counts import start_daily_outcome_counts
@@ -88,6 +90,25 @@ def test_compacted_result_table_reads_the_same(spark, tmp_path):
         df = spark.createDataFrame([(f"k{batch % 5}", 1000 + batch)], "k string, v long")
         plain.write_batch(df, batch)
         compacting.write_batch(df, batch)
-    assert compacting._latest_base(spark) == 8
+    assert compacting._latest_base(spark)[0] == 8
     assert sorted(tuple(r) for r in plain.read(spark).collect()) == \
         sorted(tuple(r) for r in compacting.read(spark).collect())
+
+
+def test_compaction_stopped_halfway_loses_nothing(spark, tmp_path, monkeypatch):
+    table = KeyedResultTable(str(tmp_path / "table"), ["k"], compact_every=2)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the base was published")
+    for batch in range(4):
+        df = spark.createDataFrame([(f"k{batch}", batch)], "k string, v long")
+        if batch == 2:
+            with monkeypatch.context() as patch:
+                patch.setattr("fundlens.streaming.result_table.write_text_file", stop)
+                with pytest.raises(RuntimeError):
+                    table.write_batch(df, batch)
+            assert table._latest_base(spark) is None
+            assert table.read(spark).count() == 3
+        table.write_batch(df, batch)  # the restarted stream replays batch 2
+    assert table._latest_base(spark)[0] == 2
+    assert sorted(map(tuple, table.read(spark).collect())) == [(f"k{i}", i) for i in range(4)]

@@ -62,13 +62,13 @@ def test_vocabulary_sizes_never_grow(spark, odd):
 def test_large_k_ranking_matches_small_k_path(spark, k):
     from pyspark.sql import functions as F
 
-    from fundlens.operators.ranking import first_k_ranked
+    from fundlens.operators.ranking import first_k_ranked, top_k
     # Made-up term statistics with many ties.
     stats = spark.range(600).select(F.concat(F.lit("t"), (F.col("id") * 7919 % 600).cast("string")).alias("term"),
                                     (F.col("id") % 13).alias("tf")).repartition(5)
     order = [F.desc("tf"), F.asc("term")]
-    fast = first_k_ranked(stats, order, k, small_input_factor=0)
-    slow = first_k_ranked(stats, order, k, small_input_factor=10**6)
+    fast = first_k_ranked(stats, order, k)
+    slow = top_k(stats, order, k)
     assert sorted(tuple(r) for r in fast.select("rank", "term", "tf").collect()) == \
         sorted(tuple(r) for r in slow.select("rank", "term", "tf").collect())
     assert fast.count() == min(k, 600)
