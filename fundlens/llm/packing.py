@@ -26,7 +26,7 @@ from fundlens.session import reliable_checkpoint
 #: The id that ends every document.
 END_ID = 0
 #: Distinct words whose ids a worker remembers.
-WORD_CACHE = 1_500_000
+WORD_CACHE = 600_000
 #: Pieces that one lot holds on average.
 LOT_PIECES = 4096
 ISLANDS = 2

@@ -17,7 +17,7 @@ from fundlens.llm.text_arrays import ASCII_LOWER, byte_hashes, mix, text_chunks,
 from fundlens.session import reliable_checkpoint
 
 #: Labelled texts that training uses at most; they are chosen by a hash of their id.
-TRAINING_TEXTS = 16_000
+TRAINING_TEXTS = 10_000
 PASSES = 10
 #: A feature counts from so many texts on.
 LEAST_TEXTS = 8
@@ -35,7 +35,7 @@ def text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     data = ASCII_LOWER[data]
     starts, ends, first = word_bounds(data, offsets, _BREAKS)
     words = byte_hashes(data).of(starts, ends)
-    of_text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+    of_text = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(first))
     features, texts = [words], [of_text]
     for gap in (1, 2):
         near = np.flatnonzero(of_text[gap:] == of_text[:-gap])
@@ -136,7 +136,7 @@ def score_toxicity(docs: DataFrame, model: DataFrame, threshold: float = THRESHO
             place = np.searchsorted(names, features[maybe])
             hit = np.flatnonzero(names[np.minimum(place, len(names) - 1)] == features[maybe]) if len(names) else []
             if len(hit):
-                pairs = np.unique(of_text[maybe[hit]] * len(names) + place[hit])
+                pairs = np.unique(of_text[maybe[hit]].astype(np.int64) * len(names) + place[hit])
                 total += np.bincount(pairs // len(names), weights[pairs % len(names)], rows.num_rows)
             value = 1 / (1 + np.exp(-np.clip(total, -35, 35)))
             yield pa.RecordBatch.from_arrays(
