@@ -187,3 +187,22 @@ def category_indexes(prepared: DataFrame, columns: Iterable[str] = ("country2",
     order = Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("label"))
     return counts.select("column_name", "label",
                          (F.row_number().over(order) - 1).cast("int").alias("index"), "count")
+
+
+def term_outcome_association(filtered: DataFrame, label: str = "final_status") -> DataFrame:
+    """How strongly each term separates failed (0) from succeeded (1) documents.
+
+    ``chi_squared`` is the Pearson statistic of documents by outcome and by whether
+    they hold the term; it is 0 where either side has only one value.
+    """
+    totals = filtered.agg(F.count_if(F.col(label) == 0).alias("all_failed"), F.count_if(F.col(label) == 1).alias("all_succeeded"))
+    held = (filtered.select(label, F.explode(F.array_distinct("filtered")).alias("term")).groupBy("term")
+            .agg(F.count_if(F.col(label) == 0).alias("n_failed"), F.count_if(F.col(label) == 1).alias("n_succeeded")))
+    # The totals are a single row.
+    table = held.join(F.broadcast(totals))
+    a, b = F.col("n_failed").cast("double"), F.col("n_succeeded").cast("double")
+    c, d = F.col("all_failed") - a, F.col("all_succeeded") - b
+    margins = (a + b) * (c + d) * (a + c) * (b + d)
+    return table.select("term", "n_failed", "n_succeeded", (b / (a + b)).alias("success_rate"),
+                        F.when(margins == 0, 0.0).otherwise((a + b + c + d) * (a * d - b * c) ** 2 / F.nullif(margins, F.lit(0.0)))
+                        .alias("chi_squared"))

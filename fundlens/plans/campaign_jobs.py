@@ -8,6 +8,7 @@ from fundlens.operators import cleaning
 from fundlens.schemas import CAMPAIGN_SCHEMA
 from fundlens.session import fresh_path
 from fundlens.sources import table_path, write_parquet
+from fundlens.sources.csv import malformed_records, read_campaign_csv
 
 
 def read_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,3 +79,13 @@ def quarantined_campaigns(spark: SparkSession, base_dir: str,
     target = output_path or fresh_path(spark, "quarantined_campaigns")
     write_parquet(cleaning.quarantine_invalid_campaigns(read_campaigns(spark, base_dir)), target)
     return spark.read.parquet(target)
+
+
+def prepare_csv_exports(spark: SparkSession, folder: str, output_path: str, malformed_path: str) -> DataFrame:
+    """Prepare a folder of CSV exports and write the result, failing if a target exists.
+
+    Records that do not fit the declared schema go to a table of their own.
+    """
+    write_parquet(malformed_records(spark, folder), malformed_path, mode="errorifexists")
+    write_parquet(cleaning.prepare_campaigns(read_campaign_csv(spark, folder)), output_path, mode="errorifexists")
+    return spark.read.parquet(output_path)

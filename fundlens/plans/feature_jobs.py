@@ -14,7 +14,7 @@ TUNING_MIN_DFS = (1, 5, 55, 75, 95)
 
 
 def stop_words(spark: SparkSession, base_dir: str) -> list[str]:
-    """The stop-word list (small and fixed; refused if absurdly large)."""
+    """The stop-word list (small and fixed)."""
     return stop_word_list(read_table(spark, base_dir, "stop_words"))
 
 
@@ -81,3 +81,8 @@ def outcome_terms(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
 def category_index_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country and currency label indexes by falling frequency."""
     return tf.category_indexes(prepared_campaigns(spark, base_dir))
+
+
+def term_association_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Association of every term with the outcome of prepared campaigns."""
+    return tf.term_outcome_association(filtered_documents(spark, base_dir))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from fundlens.operators import sketches, words
 from fundlens.sources import read_table
+from fundlens.sources.text_files import read_text_folder
 
 
 def read_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,3 +68,13 @@ def frequent_word_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
 def corpus_word_report(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The top words under the four counting variants."""
     return words.word_report(read_lines(spark, base_dir), k)
+
+
+def text_folder_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the words of all plain-text files in a folder.
+
+    ``folded_count`` is the count over all words with the same lower-cased form.
+    """
+    counts = words.word_count(read_text_folder(spark, folder))
+    forms = Window.partitionBy(F.lower("word"))
+    return counts.select("word", "count", F.sum("count").over(forms).alias("folded_count"))

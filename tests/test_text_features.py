@@ -80,3 +80,11 @@ def test_assembled_features_match_reference_sql(spark, request, folder):
     base = request.getfixturevalue(folder)
     assert_same_rows(model_jobs.assembled_feature_entries(spark, base), base,
                      reference_sql("assemble_features"))
+
+
+def test_term_outcome_association_of_a_known_table(spark):
+    from fundlens.operators.text_features import term_outcome_association
+    # Made-up documents: "x" is in 1 of 4 failed and 3 of 4 succeeded ones, "all" in every one.
+    rows = [(0, ["x", "x", "all"])] + [(0, ["all"])] * 3 + [(1, ["all", "x"])] * 3 + [(1, ["all"])]
+    found = term_outcome_association(spark.createDataFrame(rows, "final_status int, filtered array<string>"))
+    assert {tuple(r) for r in found.collect()} == {("x", 1, 3, 0.75, 2.0), ("all", 4, 4, 0.5, 0.0)}
