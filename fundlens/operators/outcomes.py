@@ -1,12 +1,13 @@
-"""Outcome statistics: success rates by segment, campaign lengths, late rows."""
+"""Outcome statistics: success rates by segment, campaign lengths, late rows, competition at launch."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions.dates import days_between_utc, epoch_to_utc_date
-from fundlens.operators.cleaning import converted, label_is_valid
+from fundlens.functions.dates import days_between_utc, epoch_day_number, epoch_to_utc_date
+from fundlens.operators.cleaning import STRING_FILLER, converted, label_is_valid, repaired_country
+from fundlens.operators.running import running_total
 
 DAY_SECONDS = 86400
 MICROS = 1_000_000
@@ -78,3 +79,21 @@ def late_export_rows(raw: DataFrame, allowed_hours: int = 48) -> DataFrame:
             .select("project_id", "exported_at", epoch_to_utc_date(event).alias("event_day"),
                     delay.cast("double").alias("delay_hours")))
 
+
+
+def live_rivals_at_launch(projects: DataFrame) -> DataFrame:
+    """Per project, how many others of its country were live when it launched.
+
+    ``projects`` has one raw row per project.  A launch adds a live campaign and a
+    deadline takes it away, so a running total over both gives the number without
+    a join of campaigns with campaigns.
+    """
+    times = (projects.select("project_id", F.coalesce(repaired_country(), F.lit(STRING_FILLER)).alias("country2"),
+                             converted("launched_at").alias("launched_at"), converted("deadline").alias("deadline"))
+             .where("deadline > launched_at"))
+    events = times.select("project_id", "country2", F.inline(F.array(
+        F.struct(F.col("launched_at").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("deadline").alias("at"), F.lit(-1).alias("change")))))
+    live = running_total(events, "country2", "at", epoch_day_number("at"), "change", "live")
+    return live.where("change = 1").select("project_id", "country2", F.col("at").alias("launched_at"),
+                                           (F.col("live") - 1).alias("rivals"))

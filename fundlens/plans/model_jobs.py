@@ -10,21 +10,26 @@ from __future__ import annotations
 
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import product
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundlens.functions.dates import epoch_to_utc_date
 from fundlens.functions.vectors import vector_entries, vector_width
 from fundlens.operators import modeling, splits, tuning
-from fundlens.operators.evaluation import accuracy_of
-from fundlens.plans.campaign_jobs import prepare_campaigns_table, prepared_campaigns
+from fundlens.operators.cleaning import converted, label_is_valid, prepared_columns
+from fundlens.operators.evaluation import accuracy_of, ranking_quality
+from fundlens.plans.campaign_jobs import prepare_campaigns_table, prepared_campaigns, read_campaigns
 from fundlens.plans.feature_jobs import stop_words
-from fundlens.session import durable_area, fresh_path, path_exists
+from fundlens.session import durable_area, fresh_path, path_exists, reliable_checkpoint
 
 SCORED_COLUMNS = ["project_id", "exported_at", "final_status"]
 
@@ -107,10 +112,8 @@ def both_grids(spark: SparkSession, base_dir: str) -> DataFrame:
                                        "validation_accuracy double, is_best boolean")
 
 
-def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Four classifiers on one shared split, each scored on the same test rows."""
-    train, test = _split(spark, base_dir)
-    words = stop_words(spark, base_dir)
+def fit_four_models(train: DataFrame, words: list[str], folder: str) -> dict[str, PipelineModel]:
+    """Plain and tuned classifiers fitted on ``train``; the tree and the tuned ones are saved in ``folder``."""
     # The plain models and the tuned tree's refit share one feature fit.
     features = modeling.fit_features(train, words)
     vec = features.transform(train.withColumn("final_status", F.col("final_status").cast("double")))
@@ -120,25 +123,115 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
         tree_model = PipelineModel(stages=list(features.stages) + [modeling.decision_tree().fit(vec)])
     finally:
         vec.unpersist()
-    modeling.save_model(tree_model, model_path(spark, base_dir, "tree"))
+    modeling.save_model(tree_model, f"{folder}/tree")
     with ThreadPoolExecutor(max_workers=2) as pool:
         lr_future = pool.submit(tuning.tune_logistic, train, words)
         tree_future = pool.submit(tuning.tune_tree, train, words, train_features=features)
         lr_grid, tree_grid_result = lr_future.result(), tree_future.result()
-    modeling.save_model(lr_grid.best_model, model_path(spark, base_dir, "logistic_tuned") + "/best_model")
-    modeling.save_model(tree_grid_result.best_model, model_path(spark, base_dir, "tree_tuned") + "/best_model")
+    modeling.save_model(lr_grid.best_model, f"{folder}/logistic_tuned/best_model")
+    modeling.save_model(tree_grid_result.best_model, f"{folder}/tree_tuned/best_model")
+    return {"logistic": logistic_model, "logistic_tuned": lr_grid.best_model,
+            "tree": tree_model, "tree_tuned": tree_grid_result.best_model}
+
+
+def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four classifiers on one shared split, each scored on the same test rows."""
+    train, test = _split(spark, base_dir)
+    models = fit_four_models(train, stop_words(spark, base_dir), model_path(spark, base_dir, "").rstrip("/"))
     test_rows = test.count()
     rows = []
-    for name, model, threshold in [("logistic", logistic_model, modeling.LOGISTIC_THRESHOLDS[1]),
-                                   ("logistic_tuned", lr_grid.best_model, modeling.LOGISTIC_THRESHOLDS[1]),
-                                   ("tree", tree_model, None),
-                                   ("tree_tuned", tree_grid_result.best_model, None)]:
+    for name, model in models.items():
         acc = accuracy_of(_scored(model, test))
+        threshold = modeling.LOGISTIC_THRESHOLDS[1] if name.startswith("logistic") else None
         rows.append((name, acc, 1.0 - acc, threshold, test_rows))
     return spark.createDataFrame(rows, "model string, accuracy double, test_error double, "
                                        "threshold double, test_rows bigint")
 
 
+def train_from_prepared(spark: SparkSession, prepared_path: str, words: list[str], folder: str) -> DataFrame:
+    """Train, tune and save the classifiers from a stored prepared table; their confusion matrices on test rows."""
+    train, test = splits.split(spark.read.parquet(prepared_path))
+    scored = [_scored(model, test).select(F.lit(name).alias("model"), "final_status", "prediction")
+              for name, model in fit_four_models(train, words, folder).items()]
+    return (reduce(DataFrame.unionByName, scored).groupBy("model", "final_status", "prediction")
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
+def feature_set_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logistic models on every set of feature groups, judged on the same test rows."""
+    train, test = _split(spark, base_dir)
+    features = modeling.fit_features(train, stop_words(spark, base_dir))
+    *stages, assembler = features.stages
+    groups = {"with_text": [c for c in assembler.getInputCols() if c == "tfidf"],
+              "with_numbers": list(modeling.NUMERIC_FEATURES),
+              "with_categories": [f"{c}_onehot" for c in modeling.CATEGORY_FEATURES]}
+    inputs = PipelineModel(stages=stages)
+    fit_rows, test_rows = (
+        inputs.transform(rows).select(F.col("final_status").cast("double"), *assembler.getInputCols())
+        .persist(StorageLevel.MEMORY_AND_DISK) for rows in (train, test))
+
+    def scores(used: tuple[bool, ...]) -> DataFrame:
+        columns = [c for use, group in zip(used, groups.values()) if use for c in group]
+        vectors = VectorAssembler(inputCols=columns, outputCol="features")
+        model = modeling.logistic().fit(vectors.transform(fit_rows))
+        return modeling.score(PipelineModel(stages=[vectors, model]), test_rows, ["final_status"]).select(
+            F.lit("".join("01"[u] for u in used)).alias("used"), "final_status",
+            F.col("probability").alias("p"), "prediction")
+
+    sets = [used for used in product((False, True), repeat=3) if any(used)]
+    try:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            scored = reliable_checkpoint(reduce(DataFrame.unionByName, pool.map(scores, sets)))
+    finally:
+        fit_rows.unpersist()
+        test_rows.unpersist()
+    return (_test_quality(scored, "used").join(ranking_quality(scored, "used"), "used", "left")
+            .select(*[(F.substring("used", i + 1, 1) == "1").alias(name) for i, name in enumerate(groups)],
+                    "test_rows", "majority_share", "accuracy", "auc"))
+
+
+def _test_quality(scored: DataFrame, *keys: str) -> DataFrame:
+    """Rows, share of the commoner label and accuracy per group of scored rows."""
+    share = F.avg(F.col("final_status").cast("double"))
+    return scored.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("test_rows"), F.greatest(share, 1 - share).alias("majority_share"),
+        F.avg((F.col("prediction") == F.col("final_status")).cast("double")).alias("accuracy"))
+
+
+def launch_year_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How models that learn only from earlier exports predict each launch year's campaigns."""
+    raw = read_campaigns(spark, base_dir).withColumn("launch_year", F.year(epoch_to_utc_date(converted("launched_at"))))
+    path = fresh_path(spark, "campaigns_by_year")
+    raw.where(label_is_valid()).select(*prepared_columns(), "launch_year").write.parquet(path)
+    rows = spark.read.parquet(path)
+    words = stop_words(spark, base_dir)
+
+    def one_year(year: int) -> DataFrame | None:
+        test = rows.where(F.col("launch_year") == year)
+        train = (rows.where(F.col("exported_at") < F.make_date(F.lit(year), F.lit(1), F.lit(1)).cast("timestamp_ntz"))
+                 .join(test.select("project_id").distinct(), "project_id", "left_anti"))
+        counts = {r.final_status: r["count"] for r in train.groupBy("final_status").count().collect()}
+        if len(counts) < 2:
+            return None
+        features = modeling.fit_features(train, words)
+        judged = []
+        for name, classifier in (("logistic", modeling.logistic()), ("tree", modeling.decision_tree())):
+            model = PipelineModel(stages=[*features.stages, modeling.fit_classifier(classifier, features, train)])
+            judged.append(_test_quality(_scored(model, test).withColumn("model", F.lit(name)), "model"))
+        return reduce(DataFrame.unionByName, judged).select(
+            F.lit(year).alias("launch_year"), "model", F.lit(sum(counts.values())).cast("bigint").alias("train_rows"),
+            "test_rows", "majority_share", "accuracy")
+
+    # Only years after the first export have anything to learn from, so there are few.
+    first = rows.agg(F.year(F.min("exported_at"))).first()[0]
+    years = [r.launch_year for r in rows.where(F.col("launch_year") > first).select("launch_year").distinct().collect()]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = [r for r in pool.map(one_year, sorted(years)) if r is not None]
+    empty = spark.createDataFrame([], "launch_year int, model string, train_rows bigint, test_rows bigint, "
+                                      "majority_share double, accuracy double")
+    return reduce(DataFrame.unionByName, results, empty)
+
+
 def saved_model_scores(spark: SparkSession, base_dir: str, name: str = "tree") -> DataFrame:
     """Score every prepared campaign with a model that a training job has saved; nothing is fitted."""
     path = model_path(spark, base_dir, name)

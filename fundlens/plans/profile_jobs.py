@@ -117,3 +117,13 @@ def duration_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows exported more than 48 hours after the end of their state-change UTC day."""
     return outcomes.late_export_rows(read_campaigns(spark, base_dir))
+
+
+def project_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every changed version of each project, when it held and what changed."""
+    return versions.version_history(read_campaigns(spark, base_dir))
+
+
+def launch_rivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live campaigns of the same country at each project's launch, by its latest export."""
+    return outcomes.live_rivals_at_launch(versions.latest_versions(read_campaigns(spark, base_dir)))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.operators import evaluation
+from fundlens.operators import cleaning, evaluation
+from fundlens.operators.versions import latest_versions
+from fundlens.plans.campaign_jobs import read_campaigns
 from fundlens.sources import read_table
 
 
@@ -36,3 +38,10 @@ def score_threshold_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_calibration_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean score against observed success per probability band and model."""
     return evaluation.score_calibration(read_scores(spark, base_dir))
+
+
+def final_outcome_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Last score of each project against the outcome that its latest export states."""
+    latest = latest_versions(read_campaigns(spark, base_dir))
+    outcomes = latest.select("project_id", cleaning.converted("final_status").alias("final_status"))
+    return evaluation.final_outcome_quality(read_scores(spark, base_dir), outcomes)

@@ -10,17 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fundlens.operators.words import words
+from fundlens.operators.words import word_count_by_file, words
 from fundlens.streaming.result_table import KeyedResultTable
 
 
-def running_word_counts(lines: DataFrame) -> DataFrame:
-    return words(lines).groupBy("word").count()
+def running_word_counts(lines: DataFrame, by_file: bool = False) -> DataFrame:
+    return word_count_by_file(lines) if by_file else words(lines).groupBy("word").count()
 
 
 def start_word_count(lines: DataFrame, result: KeyedResultTable, checkpoint: str,
                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    writer = (running_word_counts(lines).writeStream.outputMode("update")
+    """Keep ``result`` current; it counts per file if ``file_name`` is one of its keys."""
+    writer = (running_word_counts(lines, "file_name" in result.keys).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(result.write_batch))
     writer = writer.trigger(processingTime=processing_time) if processing_time else \

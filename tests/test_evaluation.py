@@ -11,6 +11,7 @@ JOBS = {
     "accuracy_report": jobs.score_accuracy,
     "threshold_accuracy_curve": jobs.score_threshold_curve,
     "score_calibration": jobs.score_calibration_bands,
+    "evaluate_scored_campaigns": jobs.final_outcome_evaluation,
 }
 
 

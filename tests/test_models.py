@@ -197,3 +197,42 @@ def test_one_hot_slots_follow_train_labels(spark, sf001):
         label = label_of[(r.project_id, r.exported_at)]
         expected = country_labels.index(label) if label in country_labels else None
         assert r.country_slot == expected
+
+
+def test_both_grids_score_every_point_and_save_the_best(spark, sf001):
+    rows = jobs.both_grids(spark, sf001).collect()
+    for grid, points in (("logistic", 12), ("tree", 77)):
+        scores = [r for r in rows if r.grid == grid]
+        assert len(scores) == points
+        best = [r for r in scores if r.is_best]
+        assert len(best) == 1 and best[0].validation_accuracy == max(r.validation_accuracy for r in scores)
+        model = modeling.load_model(jobs.model_path(spark, sf001, f"{grid}_tuned") + "/best_model")
+        assert modeling.score(model, prepared_campaigns(spark, sf001)).count() > 0
+
+
+def test_training_from_a_stored_table_counts_every_test_row(spark, sf001, tmp_path):
+    table, folder = str(tmp_path / "prepared"), str(tmp_path / "models")
+    prepared_campaigns(spark, sf001).write.parquet(table)
+    cells = jobs.train_from_prepared(spark, table, stop_words(spark, sf001), folder).collect()
+    _, test = splits.split(spark.read.parquet(table))
+    labels = {r.final_status: r["count"] for r in test.groupBy("final_status").count().collect()}
+    for model in ("logistic", "logistic_tuned", "tree", "tree_tuned"):
+        for label, n in labels.items():
+            assert sum(c["count"] for c in cells if (c.model, c.final_status) == (model, label)) == n
+    for saved in ("tree", "logistic_tuned/best_model", "tree_tuned/best_model"):
+        modeling.load_model(f"{folder}/{saved}")
+
+
+def test_feature_sets_share_the_test_rows(spark, sf001):
+    rows = jobs.feature_set_comparison(spark, sf001).collect()
+    assert len({(r.with_text, r.with_numbers, r.with_categories) for r in rows}) == len(rows) == 7
+    assert len({(r.test_rows, r.majority_share) for r in rows}) == 1
+
+
+def test_backtest_learns_from_earlier_exports_only(spark, sf001):
+    rows = jobs.launch_year_backtest(spark, sf001).collect()
+    assert rows
+    raw = prepared_campaigns(spark, sf001)
+    for r in rows:
+        assert 0 < r.train_rows <= raw.where(F.year("exported_at") < r.launch_year).count()
+        assert 0.5 <= r.majority_share <= 1 and 0 <= r.accuracy <= 1

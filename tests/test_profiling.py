@@ -30,6 +30,8 @@ JOBS = {
     "campaign_duration_stats": jobs.duration_stats,
     "late_export_rows": jobs.late_exports,
     "project_version_audit": jobs.project_versions,
+    "campaign_version_history": jobs.project_history,
+    "live_rivals_at_launch": jobs.launch_rivals,
 }
 
 
