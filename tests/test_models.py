@@ -236,3 +236,11 @@ def test_backtest_learns_from_earlier_exports_only(spark, sf001):
     for r in rows:
         assert 0 < r.train_rows <= raw.where(F.year("exported_at") < r.launch_year).count()
         assert 0.5 <= r.majority_share <= 1 and 0 <= r.accuracy <= 1
+
+
+def test_comparison_scores_four_models_on_the_same_rows(spark, sf001):
+    rows = {r.model: r for r in jobs.model_comparison(spark, sf001).collect()}
+    assert set(rows) == {"logistic", "logistic_tuned", "tree", "tree_tuned"}
+    assert len({r.test_rows for r in rows.values()}) == 1
+    assert all(math.isclose(r.accuracy + r.test_error, 1) for r in rows.values())
+    assert [rows[m].threshold for m in ("logistic_tuned", "tree")] == [0.3, None]
