@@ -26,9 +26,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id").select(docs.columns)
+    """One row of each group of near duplicates: that with the smallest id.
+
+    Rows are told apart by a key of their own, so of rows that share an id one
+    stays, and a row without id stays if its group has no other with one.
+    """
+    path = fresh_path(spark, "keyed")
+    # Stored, because the keys must be the same whenever the rows are read.
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    place = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("id"), "key")
+    groups = near_duplicate_groups(keyed.select(place.alias("place"), F.col("row.text").alias("text")), "place")
+    first = groups.where("doc_id.key = component_id.key").select("doc_id.key")
+    return keyed.join(first, "key", "left_semi").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

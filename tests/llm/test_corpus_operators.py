@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fundlens.llm import (language_model, mixing, near_duplicates, packing, passages, quality, repeats, token_counts,
                           toxicity, vector_search)
 
@@ -67,6 +68,15 @@ def test_near_duplicate_groups(docs, nothing, texts):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(7, "a b c d e f"), (7, "a b c d e f"), (3, "a b c d e f"), (None, "a b c d e f"), (None, "only here one two"),
+            (None, "twice without id at all"), (None, "twice without id at all"), (9, "same id x y z"), (9, "other text p q r")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[2], rows[4], rows[5], rows[7], rows[8]])
+
+
 def test_fingerprint_index_links_what_all_pairs_link(spark):
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 2**63, 30, dtype=np.uint64)
