@@ -1,31 +1,40 @@
 """A hierarchical Pitman-Yor language model of words and their letters.
 
-A text is its lower-cased words and an end.  Each text is a restaurant; what it has
-not served yet comes from that of the corpus, which all texts share.  Its new tables spell their word, letter by letter, in
-restaurants for the three letters before.  Each new table there sends a customer
-on to the restaurant of the context one letter shorter, which several contexts
-share.  Gibbs sweeps reseat the customers dish by dish, and scores average the
-predictive probabilities over sweeps, so even a word never seen gets its due.
-
-Letters fall into 32 classes, so the model never has more than 2**20
+A text is its lower-cased words and an end.  Each text is a restaurant.  What it has
+not served yet comes from the restaurant of the two words before, which backs off to
+that of the one word before and then to that of all words.  There, new tables spell
+their word, letter by letter, in restaurants for the four letters before.  Each new
+table sends a customer on to the restaurant of the shorter context, which several
+contexts share.  A word sits at one table of a restaurant of words.  For letters Gibbs
+sweeps reseat the customers dish by dish, and scores average the predictive
+probabilities over sweeps, so even a word never seen gets its due.
+
+Texts lie in parts and the restaurants' dishes in lots by hash.  A part asks each lot
+about its own distinct word sequences, and the answers return in the order asked.
+
+Letters fall into 32 classes, so the model never has more than 2**25
 probabilities however large the corpus is; a second table tells the bytes of a
 class apart.  A plain word-frequency model serves as the measure to beat.
 """
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, functions as F
 
-from fundlens.llm.text_arrays import ASCII_LOWER, IS_SPACE, byte_hashes, ranges, text_chunks, word_bounds
+from fundlens.llm.lots import TEXT_PER_LOT, groups_of, packed, unpacked
+from fundlens.llm.text_arrays import ASCII_LOWER, IS_SPACE, byte_hashes, flat_text, mix, ranges, text_chunks, word_bounds
 from fundlens.session import reliable_checkpoint
 
 #: Letters of context, and bits of a class.
-ORDER, BITS = 3, 5
+ORDER, BITS = 4, 5
 CLASSES = 1 << BITS
 #: The classes: end, gap, a to z, digits, other ASCII, first bytes and later bytes of longer characters.
 END, GAP = 0, 1
@@ -40,10 +49,9 @@ MIXED = 28
 SWEEPS, BURN_IN, STRENGTH = 12, 4, 2.0
 #: The same for the restaurant that each text is.
 TEXT_DISCOUNT, TEXT_STRENGTH = 0.8, 20.0
-#: Word counts that every task may hold; the words beyond are looked up by a join.
-COMMON_WORDS = 1 << 19
+#: Words before a word that have a restaurant.
+WORDS_BEFORE = 2
 
-_CELLS = CLASSES ** (ORDER + 1)
 _BLOCK = CLASSES ** ORDER
 
 
@@ -96,43 +104,194 @@ class Letters:
         return place, ((self.code[place] >> BITS) % CLASSES) << 8 | self.bytes[place]
 
 
-def corpus_counts(docs: DataFrame) -> DataFrame:
-    """What the model learns from ``text``: ``n`` occurrences and ``tables`` of each ``key``.
+class Sequences:
+    """Distinct word sequences of texts: single words, pairs and so on up to ``WORDS_BEFORE + 1`` words.
 
-    ``kind`` is ``word`` (by hash; 0 is the end of a text), ``letter`` or ``byte``.
-    A task seats all its occurrences of a word at one table, and only tables send
-    letters on to the letter model.
+    For each length, ``keys`` has their sorted hashes, ``of_token`` the place there of
+    the sequence that ends with a token, and ``first`` a token for each key.
+    ``context`` is the place of the sequence before a token among those one word
+    shorter.  Key 0 stands for the start of a text.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letters, bytes_ = np.zeros(_CELLS, np.int32), np.zeros(CLASSES << 8, np.int64)
-        known, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for _, data, offsets in text_chunks(batches, "text"):
-            found = Letters(data, offsets)
-            names, first, more = np.unique(found.names, return_index=True, return_counts=True)
-            place = np.searchsorted(known, names)
-            old = np.zeros(len(names), dtype=bool)
-            inside = place < len(known)
-            old[inside] = known[place[inside]] == names[inside]
-            counts[place[old]] += more[old]
-            new = first[~old]
-            at = np.repeat(found.tokens[new], found.sizes[new]) + ranges(found.sizes[new])
-            np.add.at(letters, found.code[at], 1)
-            chosen = np.zeros(len(found.code), dtype=bool)
-            chosen[at] = True
-            spot, mixed = found.mixed()
-            bytes_ += np.bincount(mixed[chosen[spot]], minlength=len(bytes_))
-            known, counts = np.insert(known, place[~old], names[~old]), np.insert(counts, place[~old], more[~old])
-        for kind, keys, n in (("word", known.view(np.int64), counts),
-                              ("letter", np.flatnonzero(letters), letters[letters > 0]),
-                              ("byte", np.flatnonzero(bytes_), bytes_[bytes_ > 0])):
-            for i in range(0, len(keys), 100_000):
-                part = keys[i:i + 100_000]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([kind] * len(part)), pa.array(part), pa.array(n[i:i + 100_000].astype(np.int64))],
-                    ["kind", "key", "n"])
-
-    return docs.select("text").mapInArrow(count, "kind string, key long, n long").groupBy("kind", "key").agg(
-        F.sum("n").alias("n"), F.count("*").alias("tables"))
+
+    def __init__(self, names: np.ndarray, counts: np.ndarray):
+        begins = np.cumsum(counts) - counts
+        self.keys, self.of_token, self.first, self.context = [], [], [], [np.zeros(len(names), np.int64)]
+        hashes = names
+        for length in range(WORDS_BEFORE + 1):
+            if length:
+                before = np.r_[np.uint64(0), hashes[:-1]]
+                before[begins] = 0
+                hashes = mix(mix(before + np.uint64(length)) + names)
+                context = np.r_[0, self.of_token[-1][:-1]]
+                context[begins] = 0
+                self.context.append(context)
+            keys, first, place = np.unique(np.r_[hashes, np.uint64(0)], return_index=True, return_inverse=True)
+            self.keys.append(keys)
+            self.of_token.append(place[:-1])
+            self.first.append(np.minimum(first, len(names) - 1))
+
+
+#: What lots add up for each key: customers of the dish, customers and tables of the
+#: restaurant with this context, and occurrences.
+_SUMS = ["customers", "inside", "tables", "seen"]
+_ASKED = "lot int, part long, keys binary, " + ", ".join(f"{name} binary" for name in _SUMS)
+#: The totals are over the dishes whose table the part opens.
+_TOTALS = ["total", "kinds", "once", "twice", "words"]
+_ANSWERS = ("part long, level int, lot int, " + ", ".join(f"{name} binary" for name in [*_SUMS, "opens"])
+            + ", " + ", ".join(f"{name} long" for name in _TOTALS))
+
+
+def _asked(part: int, lots: int, keys: np.ndarray, sums: dict[str, np.ndarray]) -> pa.Table:
+    """A row for each lot that has some of the sorted keys; sums that are all zero stay empty."""
+    found = groups_of((keys >> np.uint64(65 - lots.bit_length())).astype(np.int64))
+    cut = lambda name, at: _small(sums[name][at]) if name in sums else b""
+    return pa.table([pa.array([lot for lot, _ in found], pa.int32()), pa.array([part] * len(found), pa.int64()),
+                     pa.array([packed(keys[at]) for _, at in found], pa.binary()),
+                     *(pa.array([cut(name, at) for _, at in found], pa.binary()) for name in _SUMS)],
+                    ["lot", "part", "keys", *_SUMS])
+
+
+def _small(values: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs, and none if all are zero."""
+    most = int(values.max(initial=0))
+    return packed(values.astype(np.min_scalar_type(most))) if most else b""
+
+
+def _numbers(data: bytes, size: int) -> np.ndarray:
+    """The ``size`` counts that :func:`_small` wrote."""
+    return unpacked(data, np.dtype(f"u{len(data) // size}")).astype(np.int64) if data else np.zeros(size, np.int64)
+
+
+def seated_words(asked: DataFrame, level: int) -> DataFrame:
+    """Add up what all parts say of each key, and choose the part that opens the table of each dish."""
+    def settle(table: pa.Table) -> pa.Table:
+        table = table.sort_by("part")
+        keys = [unpacked(x.as_py(), np.uint64) for x in table["keys"]]
+        sizes = np.array([len(k) for k in keys])
+        keys = np.concatenate(keys)
+        order = np.argsort(keys, kind="stable")
+        new = np.r_[True, keys[order][1:] != keys[order][:-1]]
+        group = np.empty(len(keys), np.int64)
+        group[order] = np.cumsum(new) - 1
+        found = {}
+        for name in _SUMS:
+            each = np.concatenate([_numbers(x.as_py(), n) for x, n in zip(table[name], sizes)])
+            if name == "customers":
+                guests = order[each[order] > 0]
+                opens = np.zeros(len(keys), np.int64)
+                opens[guests[np.r_[True, group[guests][1:] != group[guests][:-1]][:len(guests)]]] = 1
+            found[name] = np.add.reduceat(each[order], np.flatnonzero(new))[group] if each.any() else each
+        served, opened = found["customers"], opens > 0
+        totals = [served * opens, opens, opened & (served == 1), opened & (served == 2), found["seen"] * opens]
+        begins = np.cumsum(sizes) - sizes
+        cut = lambda x: pa.array([_small(x[a:a + n]) for a, n in zip(begins, sizes)], pa.binary())
+        return pa.table([table["part"], pa.array([level] * len(table), pa.int32()), table["lot"],
+                         *(cut(found[name]) for name in _SUMS), cut(opens),
+                         *(pa.array(np.add.reduceat(x.astype(np.int64), begins)) for x in totals)],
+                        ["part", "level", "lot", *_SUMS, "opens", *_TOTALS])
+
+    return asked.groupBy("lot").applyInArrow(settle, _ANSWERS)
+
+
+def _answered(answers: pa.Table, level: int, keys: np.ndarray, lots: int) -> dict[str, np.ndarray]:
+    """The answers for a part's keys of one level, in the order of the keys."""
+    rows = answers.filter(pc.equal(answers["level"], level)).sort_by("lot")
+    sizes = [at.stop - at.start for _, at in groups_of((keys >> np.uint64(65 - lots.bit_length())).astype(np.int64))]
+    return {name: np.concatenate([_numbers(x.as_py(), n) for x, n in zip(rows[name], sizes, strict=True)])
+            for name in [*_SUMS, "opens"]}
+
+
+def stored_parts(source: DataFrame) -> DataFrame:
+    """Rows in parts of a few megabytes of text, stored so that each part stays the same."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId() << 32
+        for rows, data, _ in text_chunks(batches, "text"):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(rows)
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([len(data)]), pa.array([sink.getvalue().to_pybytes()])],
+                                             ["part", "size", "rows"])
+            part += 1
+
+    return reliable_checkpoint(source.mapInArrow(pack, "part long, size long, rows binary"))
+
+
+def _opened(rows: bytes) -> tuple[pa.RecordBatch, Letters]:
+    batch = pa.ipc.open_stream(rows).read_next_batch()
+    return batch, Letters(*flat_text(batch.column("text")))
+
+
+def _sequences(rows: bytes) -> tuple[np.ndarray, Sequences]:
+    """Whether the model learns from each token, and the sequences of a part."""
+    batch = pa.ipc.open_stream(rows).read_next_batch()
+    data, offsets = flat_text(batch.column("text"))
+    data = ASCII_LOWER[data]
+    starts, ends, first = word_bounds(data, offsets)
+    counts = np.diff(first) + 1
+    is_word = np.ones(counts.sum(), dtype=bool)
+    is_word[np.cumsum(counts) - 1] = False
+    names = np.zeros(len(is_word), np.uint64)
+    names[is_word] = byte_hashes(data).of(starts, ends)
+    return np.repeat(batch.column("learn").to_numpy(zero_copy_only=False), counts), Sequences(names, counts)
+
+
+def word_restaurants(parts: DataFrame, lots: int) -> list[DataFrame]:
+    """Answers to all parts about single words, pairs and so on; the longest are seated first."""
+    def ask_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, rows in zip(batch["part"].to_pylist(), batch["rows"]):
+                learn, found = _sequences(rows.as_py())
+                keys = found.keys[-1]
+                served = np.bincount(found.of_token[-1][learn], minlength=len(keys))
+                yield from _asked(part, lots, keys, {"customers": served}).to_batches()
+
+    def asking(level: int):
+        def ask(texts: pa.Table, answers: pa.Table) -> pa.Table:
+            learn, found = _sequences(texts["rows"][0].as_py())
+            keys, longer = found.keys[level], _answered(answers, level + 1, found.keys[level + 1], lots)
+            # Each new table of a longer context sends a customer on.
+            new = np.flatnonzero(longer["opens"])
+            token = found.first[level + 1][new]
+            count = lambda place, weights=None: np.bincount(place, weights, len(keys)).astype(np.int64)
+            context = found.context[level + 1][token]
+            sums = {"customers": count(found.of_token[level][token]), "tables": count(context),
+                    "inside": count(context, longer["customers"][new])}
+            if level == 0:
+                sums["seen"] = count(found.of_token[0][learn])
+            return _asked(texts["part"][0].as_py(), lots, keys, sums)
+        return ask
+
+    asked, answers = parts.select("part", "rows").mapInArrow(ask_longest, _ASKED), []
+    for level in reversed(range(WORDS_BEFORE + 1)):
+        if answers:
+            asked = parts.groupBy("part").cogroup(answers[0].groupBy("part")).applyInArrow(asking(level), _ASKED)
+        answers.insert(0, reliable_checkpoint(seated_words(asked, level)))
+        # Spark deletes the shuffle files of a finished level once its plan is collected.
+        del asked
+        gc.collect()
+        parts.sparkSession.sparkContext._jvm.System.gc()
+    return answers
+
+
+def letter_counts(parts: DataFrame, words: DataFrame, lots: int) -> DataFrame:
+    """Occurrences ``n`` of each ``key`` in the spelling of new words; ``kind`` is ``letter`` or ``byte``."""
+    def count(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        _, found = _opened(texts["rows"][0].as_py())
+        names, first = np.unique(np.r_[found.names, np.uint64(0)], return_index=True)
+        new = first[_answered(answers, 0, names, lots)["opens"] > 0]
+        at = np.repeat(found.tokens[new], found.sizes[new]) + ranges(found.sizes[new])
+        chosen = np.zeros(len(found.code), dtype=bool)
+        chosen[at] = True
+        spot, mixed = found.mixed()
+        tables = []
+        for kind, values in (("letter", found.code[at]), ("byte", mixed[chosen[spot]])):
+            keys, n = np.unique(values, return_counts=True)
+            tables.append(pa.table([pa.array([kind] * len(keys), pa.string()), pa.array(keys.astype(np.int64)),
+                                    pa.array(n.astype(np.int64))], ["kind", "key", "n"]))
+        return pa.concat_tables(tables)
+
+    found = parts.groupBy("part").cogroup(words.groupBy("part")).applyInArrow(count, "kind string, key long, n long")
+    return found.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -203,7 +362,7 @@ def predictive(contexts: np.ndarray, counts: np.ndarray, base: np.ndarray, rng:
 
 
 def fit_letter_model(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Logarithms of the letter and byte probabilities, from :func:`corpus_counts`.
+    """Logarithms of the letter and byte probabilities, from :func:`letter_counts`.
 
     Restaurants whose contexts end in the same letter are sampled together, each
     such part by its own task.  Both tables have a fixed largest size.
@@ -262,18 +421,6 @@ def seats_in_text(names: np.ndarray, of_text: np.ndarray, counts: np.ndarray) ->
     return np.maximum(before - TEXT_DISCOUNT, 0) / seated, (TEXT_STRENGTH + TEXT_DISCOUNT * tables) / seated
 
 
-def _common_words(words: DataFrame) -> DataFrame:
-    """The most frequent words, as many as fit :data:`COMMON_WORDS`."""
-    size = F.floor(F.log2("n")).cast("int")
-    left, least = COMMON_WORDS, 0
-    for row in words.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
-        left -= row["count"]
-        if left < 0:
-            least = 2 ** (row["size"] + 1)
-            break
-    return words.where(F.col("n") >= least)
-
-
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score every text of ``docs`` with a model learnt from the texts of ``training``.
 
@@ -283,71 +430,65 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     and ``perplexity`` per token.  Scores are base-10 logarithms of the text's
     probability.  Null texts count as empty; repeated rows are scored each.
     """
-    counts = reliable_checkpoint(corpus_counts(training))
-    words = counts.where("kind = 'word'").select(F.col("key").alias("word"), "n", "tables")
-    total, kinds, tables, once, twice = (x or 0 for x in words.agg(
-        F.sum("n"), F.count("*"), F.sum("tables"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
-    common = _common_words(words).toArrow().sort_by("word")
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (*fit_letter_model(counts), *(common[c].to_numpy() for c in ("word", "n", "tables"))))
-    scale = float(np.log10(total + 0.5 * (kinds + 1)))
-    discount = min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
-    fresh = STRENGTH + discount * tables
-    whole = STRENGTH + total
     kept = [c for c in docs.columns if c != "text"]
+    asked = _source(docs, F.lit(False), F.lit(True))
+    learnt = training.select("text", F.lit(True).alias("learn"), F.lit(False).alias("asked"),
+                             *(F.lit(None).cast(asked.schema[f"kept_{i}"].dataType).alias(f"kept_{i}") for i in range(len(kept))))
+    return _scored(asked.union(learnt), kept)
+
+
+def _source(docs: DataFrame, learn: Column, asked: Column) -> DataFrame:
+    kept = [c for c in docs.columns if c != "text"]
+    return docs.select("text", learn.alias("learn"), asked.alias("asked"), *(F.col(c).alias(f"kept_{i}") for i, c in enumerate(kept)))
+
+
+def _scored(source: DataFrame, kept: list[str]) -> DataFrame:
+    """Scores of the rows ``asked`` for, by a model of those to ``learn`` from."""
+    parts = stored_parts(source)
+    lots = 1 << max(3, int((parts.agg(F.sum("size")).first()[0] or 0) // TEXT_PER_LOT).bit_length())
+    answers = word_restaurants(parts, lots)
+    sums = [{k: v or 0 for k, v in a.agg(*(F.sum(t).alias(t) for t in _TOTALS)).first().asDict().items()} for a in answers]
+    discounts = [min(max(s["once"] / max(s["once"] + 2 * s["twice"], 1), 0.05), 0.95) for s in sums]
+    total, kinds, words = (sums[0][k] for k in ("total", "kinds", "words"))
+    scale = float(np.log10(words + 0.5 * (kinds + 1)))
+    shared = source.sparkSession.sparkContext.broadcast(
+        fit_letter_model(reliable_checkpoint(letter_counts(parts, answers[0], lots))))
     carried = [f"kept_{i}" for i in range(len(kept))]
-    source = docs.select(F.monotonically_increasing_id().alias("row"), "text",
-                         *(F.col(c).alias(k) for c, k in zip(kept, carried)))
-    types = [source.schema[k].dataType.simpleString() for k in carried]
-    names_out = ["row", *carried, "n_tokens", "n_known", "base_score", "score", "word", "spelling", "here", "beyond"]
-    schema = ", ".join(map(" ".join, zip(names_out, ["long", *types, "long", "long", "double", "double", "long", "double", "double", "double"])))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letter_logs, byte_logs, names, n, tables = shared.value
+    names_out = [*carried, "n_tokens", "n_known", "base_score", "score"]
+    types = [*(source.schema[k].dataType.simpleString() for k in carried), "long", "long", "double", "double"]
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        letter_logs, byte_logs = shared.value
         letter_logs = letter_logs.ravel()
-        for rows, data, offsets in text_chunks(batches, "text"):
-            found, size = Letters(data, offsets), rows.num_rows
-            code = found.code
-            logs = letter_logs[((code >> BITS) % CLASSES) * _BLOCK + ((code >> (2 * BITS)) << BITS | code % CLASSES)]
-            logs = logs.astype(np.float64)
-            place, mixed = found.mixed()
-            logs[place] += byte_logs[mixed]
-            spelling = np.add.reduceat(logs, found.tokens)
-
-            word = found.names.view(np.int64)
-            at = np.minimum(np.searchsorted(names, word), max(len(names) - 1, 0))
-            hit = names[at] == word if len(names) else np.zeros(len(word), bool)
-            here, beyond = seats_in_text(found.names, found.of_text, found.counts)
-            at, of_text = at[hit], found.of_text[hit]
-            base = np.bincount(of_text, np.log10(n[at] + 0.5) - scale, size)
-            served = (n[at] - discount * tables[at] + fresh * 10 ** spelling[hit]) / whole
-            score = np.bincount(of_text, np.log10(here[hit] + beyond[hit] * served), size)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("row"), *(rows.column(k) for k in carried), pa.array(found.counts),
-                 pa.array(np.bincount(of_text, minlength=size)), pa.array(base), pa.array(score),
-                 pa.nulls(size, pa.int64()), *[pa.nulls(size, pa.float64())] * 3], names_out)
-            rare = np.flatnonzero(~hit)
-            if len(rare):
-                none = [pa.nulls(len(rare), kind) for kind in (
-                    *(rows.column(k).type for k in carried), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("row").take(pa.array(found.of_text[rare])), *none, pa.array(word[rare]),
-                     *(pa.array(x[rare]) for x in (spelling, here, beyond))], names_out)
-
-    scored = source.mapInArrow(score, schema)
-    # Rare words come as rows of their own and find their counts by a join.
-    looked_up = scored.join(words.withColumnsRenamed({"n": "seen", "tables": "seated"}), "word", "left")
-    rare, seen, seated = F.col("word").isNotNull(), F.coalesce("seen", F.lit(0)), F.coalesce("seated", F.lit(0))
-    served = (seen - discount * seated + fresh * F.pow(F.lit(10.0), "spelling")) / whole
-    looked_up = looked_up.select(
-        "row", *carried, "n_tokens",
-        F.when(rare, (seen > 0).cast("long")).otherwise(F.col("n_known")).alias("n_known"),
-        F.when(rare, F.log10(seen + 0.5) - scale).otherwise(F.col("base_score")).alias("base_score"),
-        F.when(rare, F.log10(F.col("here") + F.col("beyond") * served)).otherwise(F.col("score")).alias("score"))
-    result = looked_up.groupBy("row").agg(
-        *(F.first(k, ignorenulls=True).alias(k) for k in carried), F.max("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))
-    return result.select(*(F.col(k).alias(c) for c, k in zip(kept, carried)), "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"),
+        rows, found = _opened(texts["rows"][0].as_py())
+        code, size = found.code, rows.num_rows
+        logs = letter_logs[((code >> BITS) % CLASSES) * _BLOCK + ((code >> (2 * BITS)) << BITS | code % CLASSES)]
+        logs = logs.astype(np.float64)
+        place, mixed = found.mixed()
+        logs[place] += byte_logs[mixed]
+        chance = 10 ** np.add.reduceat(logs, found.tokens)
+
+        sequences, shorter = Sequences(found.names, found.counts), None
+        for level, discount in enumerate(discounts):
+            known = _answered(answers, level, sequences.keys[level], lots)
+            served = known["customers"][sequences.of_token[level]]
+            if level == 0:
+                seen, inside, tables = known["seen"][sequences.of_token[0]], total, kinds
+            else:
+                inside, tables = (shorter[k][sequences.context[level]] for k in ("inside", "tables"))
+            chance = (np.maximum(served - discount, 0) + (STRENGTH + discount * tables) * chance) / (STRENGTH + inside)
+            shorter = known
+        here, beyond = seats_in_text(found.names, found.of_text, found.counts)
+        add_up = lambda values: np.bincount(found.of_text, values, size)
+        return pa.table([*(rows.column(k) for k in carried), pa.array(found.counts), pa.array(add_up(seen > 0).astype(np.int64)),
+                         pa.array(add_up(np.log10(seen + 0.5) - scale)), pa.array(add_up(np.log10(here + beyond * chance)))],
+                        names_out).filter(rows.column("asked"))
+
+    every = answers[0]
+    for more in answers[1:]:
+        every = every.union(more)
+    result = parts.groupBy("part").cogroup(every.groupBy("part")).applyInArrow(score, ", ".join(map(" ".join, zip(names_out, types))))
+    return result.select(*(F.col(k).alias(c) for c, k in zip(kept, carried)), "n_tokens", "n_known", F.lit(int(words)).cast("long").alias("train_tokens"),
                          "base_score", "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))
 
 
@@ -357,4 +498,4 @@ def score_documents(spark, folder: str) -> DataFrame:
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     held_out = F.coalesce(remainder == 1, F.lit(False))
     docs = docs.select("doc_id", held_out.alias("held_out"), F.col("text").cast("string").alias("text"))
-    return score_texts(docs, docs.where("not held_out"))
+    return _scored(_source(docs, ~F.col("held_out"), F.lit(True)), ["doc_id", "held_out"])

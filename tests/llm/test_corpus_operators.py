@@ -239,6 +239,26 @@ def test_language_model_scores(spark, docs, nothing, texts):
     assert language_model.score_texts(nothing.select("doc_id", "text"), training).count() == 0
 
 
+def test_word_order_counts(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(60)]
+    after = {(a, b): rng.choice(words) for a in words for b in words}
+
+    def prose(n):
+        found = rng.sample(words, 2)
+        while len(found) < n:
+            found.append(after[tuple(found[-2:])] if rng.random() < 0.9 else rng.choice(words))
+        return found
+
+    training = spark.createDataFrame([(" ".join(prose(100)),) for _ in range(300)], "text string")
+    new = [prose(100) for _ in range(20)]
+    rows = [(i, kind, " ".join(t)) for i, p in enumerate(new) for kind, t in (("prose", p), ("shuffled", rng.sample(p, 100)))]
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, kind string, text string"), training)
+    mean = {r.kind: r.score for r in scored.groupBy("kind").agg(F.avg("score").alias("score")).collect()}
+    # Over 100 words; the two words before foretell most of the next ones.
+    assert mean["prose"] > mean["shuffled"] + 50
+
+
 def test_seating_keeps_every_dish_at_a_table():
     customers = np.array([1, 2, 50, 100_000])
     tables = language_model.seat(customers, np.full(4, 3.0), 0.5, np.random.default_rng(0))
