@@ -6,7 +6,8 @@ seen from the same place.  Suffixes whose beginning occurs once are settled by h
 and so are those that recur with all their surroundings.  The rest are
 range-partitioned by their leading bytes at sampled splitters and sorted within each
 bucket, eight bytes at a time as a multikey quicksort does.  The bytes shared with
-the neighbours in that order tell which windows can recur at all.
+the neighbours in that order tell which windows can recur at all.  Where very many
+suffixes begin alike, the hashes of their windows are counted instead, by many tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ from fundlens.session import reliable_checkpoint
 WINDOW = 400
 #: Bytes whose hash decides where a suffix begins.
 GRAM = 16
+#: Suffixes that begin alike and are still sorted in one task.
+CROWD = 1000
+#: As many of them in one run of texts are settled together with those of other runs.
+FEW = 4
 #: Stands in for a missing id.
 NO_ID = np.iinfo(np.int64).max
 
@@ -94,7 +99,7 @@ def settle_by_hash(docs: DataFrame, window: int, parts: int) -> DataFrame:
     """Spans that certainly recur, and open runs whose suffix recurs in other surroundings."""
     lead, shift = window // 2, np.uint64(65 - parts.bit_length())
     fields = [("leads", np.uint64), ("wholes", np.uint64), ("ids", np.int64), ("starts", np.int64),
-              ("ends", np.int64), ("backs", np.uint16)]
+              ("ends", np.int64), ("backs", np.uint16), ("sent", np.uint8)]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_chunks(batches, "text"):
@@ -110,14 +115,22 @@ def settle_by_hash(docs: DataFrame, window: int, parts: int) -> DataFrame:
             twice[1:] = same
             twice[:-1] |= same
             again = order[twice]
-            settled = _span_rows(parts, False, *_joined(ids[again], start[again], ends[again]))
-            yield pa.RecordBatch.from_arrays(
-                [settled["part"], pa.nulls(len(settled), pa.binary()), pa.nulls(len(settled), pa.binary()),
-                 settled["ids"], settled["starts"], settled["ends"], settled["backs"]], ["lot", *(n for n, _ in fields)])
             # One of those that recur within the task stands for all of them.
             order = order[np.r_[True, ~same][:len(order)]]
+            # Of many that begin alike, a few tell the lot so; all are open whatever it finds.
+            _, first, group, size = np.unique(leads[order], return_index=True, return_inverse=True, return_counts=True)
+            many = size[group] > FEW
+            sent = np.zeros(len(leads), np.uint8)
+            sent[order[many]] = 1
+            for spans in (_span_rows(parts, False, *_joined(ids[again], start[again], ends[again])),
+                          _span_rows(parts, True, *(x[order[many]] for x in (ids, start, ends, backs)))):
+                none = pa.nulls(len(spans), pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [spans["part"], none, none, spans["ids"], spans["starts"], spans["ends"], spans["backs"],
+                     pc.if_else(spans["open"], pa.scalar(b"open"), pa.scalar(None, pa.binary()))], ["lot", *(n for n, _ in fields)])
+            order = order[~many | (np.arange(len(order)) - first[group] < 2)]
             found = groups_of((leads[order] >> shift).astype(np.int32))
-            values = [x[order] for x in (leads, wholes, ids, start, ends, backs)]
+            values = [x[order] for x in (leads, wholes, ids, start, ends, backs, sent)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lot for lot, _ in found], pa.int32()),
                  *(pa.array([packed(x[at]) for _, at in found], pa.binary()) for x in values)],
@@ -126,16 +139,17 @@ def settle_by_hash(docs: DataFrame, window: int, parts: int) -> DataFrame:
     def settle(table: pa.Table) -> pa.Table:
         is_span = pc.is_null(table["leads"])
         spans, asked = table.filter(is_span), table.filter(pc.invert(is_span))
-        found = [pa.table([spans["lot"], pa.array(np.zeros(len(spans), bool)), *(spans[n] for n in _NAMES[2:])], _NAMES)]
-        leads, wholes, ids, starts, ends, backs = (_column(asked, name, kind) for name, kind in fields)
+        found = [pa.table([spans["lot"], pc.is_valid(spans["sent"]), *(spans[n] for n in _NAMES[2:])], _NAMES)]
+        leads, wholes, ids, starts, ends, backs, sent = (_column(asked, name, kind) for name, kind in fields)
         order = np.lexsort((wholes, leads))
         leads, wholes = leads[order], wholes[order]
         if len(order):
             new_lead = np.r_[True, leads[1:] != leads[:-1]]
             new_whole = new_lead | np.r_[True, wholes[1:] != wholes[:-1]]
-            size = np.bincount(np.cumsum(new_whole) - 1)[np.cumsum(new_whole) - 1]
+            whole = np.cumsum(new_whole) - 1
+            size, is_open = np.bincount(whole)[whole], np.bincount(whole, sent[order])[whole] > 0
             kinds = np.bincount(np.cumsum(new_lead) - 1, new_whole)[np.cumsum(new_lead) - 1]
-            again, unsure = order[size > 1], order[new_whole & (kinds > 1)]
+            again, unsure = order[size > 1], order[new_whole & (kinds > 1) & ~is_open]
             found.append(pa.Table.from_batches([
                 _span_rows(parts, False, *_joined(ids[again], starts[again], ends[again])),
                 _span_rows(parts, True, ids[unsure], starts[unsure], ends[unsure], backs[unsure])]))
@@ -197,14 +211,15 @@ def recurring_windows(texts: list[bytes], backs: np.ndarray, window: int) -> tup
     return text[again], place[again]
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, crowd: int = CROWD) -> DataFrame:
     """Remove every byte in a string of ``window`` bytes that also begins anywhere else.
 
     Overlaps count, the same document included, and strings are judged on the input;
     none spans two documents.  Adds ``n_bytes``, ``n_removed``, ``n_spans`` (runs
     removed) and ``kept`` (the other bytes, which need not be valid UTF-8); the
     columns of ``docs`` stay.  Null texts count as empty, and rows with equal or
-    missing ids as copies whose spans go from each.
+    missing ids as copies whose spans go from each.  More than ``crowd`` suffixes
+    that begin alike are spread over many tasks.
     """
     parts = lot_count(docs)
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
@@ -243,6 +258,47 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         start = table["start"].to_numpy()[text] + place
         yield _span_rows(parts, False, *_joined(table["owner"].to_numpy()[text], start, start + window))
 
+    # A suffix has many windows, so these lots are finer than those of suffixes.
+    lots, asked_names = parts * 32, ["lot", "hashes", "ids", "starts", "ends"]
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch.slice(i, 2048) for batch in batches for i in range(0, batch.num_rows, 2048)):
+            # Surroundings may begin or end within a character, so they are bytes here.
+            offsets = np.r_[0, np.cumsum(pc.binary_length(rows["text"]).to_numpy())]
+            data = np.frombuffer(b"".join(rows["text"].to_pylist()), np.uint8)
+            counts = np.maximum(np.diff(offsets) - window + 1, 0)
+            text, place = np.repeat(np.arange(len(counts)), counts), ranges(counts)
+            begin = offsets[text] + place
+            hashes = byte_hashes(data).of(begin, begin + window)
+            order, again = repeated(hashes)
+            ids, starts = rows["owner"].to_numpy()[text][order], rows["start"].to_numpy()[text][order] + place[order]
+            hashes = hashes[order]
+            spans = _span_rows(parts, False, *_joined(ids[again], starts[again], starts[again] + window))
+            yield pa.RecordBatch.from_arrays(
+                [spans["part"], pa.nulls(len(spans), pa.binary()), spans["ids"], spans["starts"], spans["ends"]], asked_names)
+            # One of those that recur here stands for all of them.
+            one = np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)]
+            hashes, ids, starts = hashes[one], ids[one], starts[one]
+            found = groups_of((hashes >> np.uint64(65 - lots.bit_length())).astype(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lot for lot, _ in found], pa.int32()),
+                 *(pa.array([packed(x[at]) for _, at in found], pa.binary()) for x in (hashes, ids, starts, starts + window))],
+                asked_names)
+
+    def repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(hashes, kind="stable")
+        same = hashes[order][1:] == hashes[order][:-1]
+        return order, (np.r_[False, same] | np.r_[same, False])[:len(order)]
+
+    def count_windows(table: pa.Table) -> pa.Table:
+        is_span = pc.is_null(table["hashes"])
+        spans, asked = table.filter(is_span), table.filter(pc.invert(is_span))
+        order, again = repeated(_column(asked, "hashes", np.uint64))
+        ids, starts, ends = (_column(asked, name, np.int64)[order[again]] for name in ("ids", "starts", "ends"))
+        none = pa.nulls(len(spans), pa.binary())
+        known = pa.table([spans["lot"], pa.array(np.zeros(len(spans), bool)), spans["ids"], spans["starts"], spans["ends"], none], _NAMES)
+        return pa.concat_tables([known, pa.Table.from_batches([_span_rows(parts, False, *_joined(ids, starts, ends))])])
+
     def remove(texts: pa.Table, spans: pa.Table) -> pa.Table:
         ids, starts, ends = _joined(*(_column(spans, name, np.int64) for name in ("ids", "starts", "ends")))
         tables = []
@@ -262,11 +318,16 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pa.concat_tables([empty, *tables])
 
     by_part = sources.groupBy("part")
-    unsure = by_part.cogroup(settled.where("open").groupBy("part")).applyInArrow(
-        surroundings, "lead binary, text binary, owner long, start long, back int")
+    unsure = reliable_checkpoint(by_part.cogroup(settled.where("open").groupBy("part")).applyInArrow(
+        surroundings, "lead binary, text binary, owner long, start long, back int"))
+    unsure = unsure.withColumn("beginning", F.xxhash64("lead"))
+    crowded = F.broadcast(unsure.groupBy("beginning").count().where(F.col("count") > crowd).select("beginning"))
+    counted = (unsure.join(crowded, "beginning", "left_semi").select("text", "owner", "start")
+               .mapInArrow(windows, "lot int, hashes binary, ids binary, starts binary, ends binary")
+               .groupBy("lot").applyInArrow(count_windows, _SPANS))
     # Suffixes that begin alike never fall into two buckets, so no match crosses a boundary.
-    compared = unsure.repartitionByRange(parts, "lead").mapInArrow(compare, _SPANS)
-    spans = settled.where("not open").union(compared)
+    compared = unsure.join(crowded, "beginning", "left_anti").drop("beginning").repartitionByRange(parts, "lead").mapInArrow(compare, _SPANS)
+    spans = settled.where("not open").union(compared).union(counted)
     schema = T.StructType([T.StructField("row", sources.schema["row"].dataType), T.StructField("n_bytes", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
                            T.StructField("kept", T.BinaryType())])

@@ -134,6 +134,21 @@ def test_repeated_strings_go(docs, nothing, texts):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_a_passage_in_very_many_texts_is_spread(spark):
+    rng = random.Random(8)
+    prose = lambda n: "".join(rng.choice("abcdéfgh ") for _ in range(n))
+    shared, more = prose(120), [prose(30) for _ in range(3)]
+    texts = {i: prose(50) + rng.choice(more) + shared + rng.choice(more) + prose(50) for i in range(300)}
+    data = {i: _bytes(t) for i, t in texts.items()}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    seen = Counter(t[j:j + 100] for t in data.values() for j in range(len(t) - 99))
+    for crowd in (10, 10_000):
+        for r in repeats.remove_repeats(docs, 100, crowd).collect():
+            text = data[r.doc_id]
+            gone = {k for j in range(len(text) - 99) if seen[text[j:j + 100]] > 1 for k in range(j, j + 100)}
+            assert r.kept == bytes(c for k, c in enumerate(text) if k not in gone)
+
+
 def test_suffix_order_is_that_of_bytes():
     rows = np.random.default_rng(1).integers(97, 99, (500, 24)).astype(np.uint8)
     order = repeats.suffix_order(rows)
