@@ -1,10 +1,8 @@
 """Removal of passages that an earlier document already has.
 
-Words form a De Bruijn graph: a window of words is an edge between the node of its
-first words and that of its last.  Edges are dealt out by hash to find those that a
-document with a smaller id has too.  They return to their source by document id,
-where runs of them without a branch merge into one path and the words at its
-coordinates go.
+Windows of words are dealt out by hash to find those that a document with a smaller id
+has too.  They return to their source by document id, where overlapping ones are joined
+and their words go.
 """
 
 from __future__ import annotations
