@@ -11,6 +11,7 @@ lists, coefficients and tree nodes.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -85,6 +86,8 @@ def fit_features(train: DataFrame, stop_words: Sequence[str],
     weighted = (vocab.select("index", "term", tf.idf_weight(F.col("df"), n_docs).alias("idf"))
                 .orderBy("index").collect())
     terms = [r.term for r in weighted]
+    if len(terms) == settings.vocab_size:
+        logging.getLogger(__name__).warning("the vocabulary is full: terms rarer than the first %d have no feature", len(terms))
     inputs: list[str] = []
     if terms:
         counter = tf.count_vectorizer(terms, "filtered", "rawFeatures")
@@ -125,10 +128,21 @@ def fit_pipeline(train: DataFrame, stop_words: Sequence[str], classifier,
     return PipelineModel(stages=list(features.stages) + [fit_classifier(classifier, features, train)])
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores, once for all passes of a solver, however few files they came from."""
+    session = rows.sparkSession
+    return rows.repartition(max(session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def feature_rows(features: FittedFeatures, rows: DataFrame) -> DataFrame:
+    """Feature vectors and labels of all rows, kept for several passes; the caller unpersists them."""
+    return (features.transform(spread(rows)).select("features", F.col(LABEL).cast("double").alias(LABEL))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def fit_classifier(classifier, features: FittedFeatures, train: DataFrame):
     """Fit on features that are computed once and kept for the solver's passes."""
-    rows = features.transform(train.withColumn(LABEL, F.col(LABEL).cast("double"))).select("features", LABEL)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = feature_rows(features, train)
     try:
         return classifier.fit(rows)
     finally:

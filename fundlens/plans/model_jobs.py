@@ -116,8 +116,7 @@ def fit_four_models(train: DataFrame, words: list[str], folder: str) -> dict[str
     """Plain and tuned classifiers fitted on ``train``; the tree and the tuned ones are saved in ``folder``."""
     # The plain models and the tuned tree's refit share one feature fit.
     features = modeling.fit_features(train, words)
-    vec = features.transform(train.withColumn("final_status", F.col("final_status").cast("double")))
-    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
+    vec = modeling.feature_rows(features, train)
     try:
         logistic_model = PipelineModel(stages=list(features.stages) + [modeling.logistic().fit(vec)])
         tree_model = PipelineModel(stages=list(features.stages) + [modeling.decision_tree().fit(vec)])
@@ -167,7 +166,7 @@ def feature_set_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
               "with_categories": [f"{c}_onehot" for c in modeling.CATEGORY_FEATURES]}
     inputs = PipelineModel(stages=stages)
     fit_rows, test_rows = (
-        inputs.transform(rows).select(F.col("final_status").cast("double"), *assembler.getInputCols())
+        inputs.transform(modeling.spread(rows)).select(F.col("final_status").cast("double"), *assembler.getInputCols())
         .persist(StorageLevel.MEMORY_AND_DISK) for rows in (train, test))
 
     def scores(used: tuple[bool, ...]) -> DataFrame:
