@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.dates import days_between_utc, epoch_day_number, epoch_to_utc_date
@@ -80,7 +80,6 @@ def late_export_rows(raw: DataFrame, allowed_hours: int = 48) -> DataFrame:
                     delay.cast("double").alias("delay_hours")))
 
 
-
 def live_rivals_at_launch(projects: DataFrame) -> DataFrame:
     """Per project, how many others of its country were live when it launched.
 
@@ -97,3 +96,22 @@ def live_rivals_at_launch(projects: DataFrame) -> DataFrame:
     live = running_total(events, "country2", "at", epoch_day_number("at"), "change", "live")
     return live.where("change = 1").select("project_id", "country2", F.col("at").alias("launched_at"),
                                            (F.col("live") - 1).alias("rivals"))
+
+
+def time_to_outcome(projects: DataFrame) -> DataFrame:
+    """Share of campaigns still without an outcome after each number of days since launch.
+
+    ``projects`` has one raw row per project.  A campaign without an outcome counts as at
+    risk until its export and then leaves unjudged (the Kaplan-Meier estimate).
+    """
+    ended = label_is_valid()
+    seconds = F.when(ended, converted("state_changed_at")).otherwise(F.floor(export_micros() / MICROS))
+    times = projects.select(ended.alias("ended"), seconds.cast("decimal(20,0)").alias("until"),
+                            converted("launched_at").cast("decimal(20,0)").alias("launched"))
+    per_day = (times.where("until >= launched").groupBy(F.expr(f"(until - launched) div {DAY_SECONDS}").alias("days"))
+               .agg(F.count("*").alias("n"), F.count_if("ended").alias("n_outcomes")))
+    # Days are few, however many campaigns there are.
+    later, earlier = (Window.orderBy(order).rowsBetween(Window.unboundedPreceding, 0) for order in (F.desc("days"), F.asc("days")))
+    left = 1 - F.col("n_outcomes") / F.col("at_risk")
+    return (per_day.withColumn("at_risk", F.sum("n").over(later)).withColumn("open_share", F.product(left).over(earlier))
+            .where("n_outcomes > 0").select("days", "at_risk", "n_outcomes", "open_share"))

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fundlens.operators import keyword_rules, topics
 from fundlens.operators import text_features as tf
-from fundlens.plans.campaign_jobs import prepared_campaigns
+from fundlens.operators.cleaning import converted, label_is_valid
+from fundlens.operators.versions import current_versions
+from fundlens.plans.campaign_jobs import prepared_campaigns, read_campaigns
 from fundlens.sources import read_table
 from fundlens.sources.stop_words import stop_word_list
 
@@ -86,3 +90,17 @@ def category_index_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def term_association_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Association of every term with the outcome of prepared campaigns."""
     return tf.term_outcome_association(filtered_documents(spark, base_dir))
+
+
+def campaign_topic_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Topics of every project's current title, description and keywords."""
+    projects = current_versions(read_campaigns(spark, base_dir))
+    texts = projects.select("project_id", F.concat_ws(" ", "name", "desc", "keywords").alias("text"))
+    return topics.text_topics(texts, stop_words(spark, base_dir))
+
+
+def keyword_rule_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequent keyword combinations of projects with an outcome, and their success."""
+    projects = current_versions(read_campaigns(spark, base_dir)).where(label_is_valid())
+    return keyword_rules.keyword_rules(projects.select("keywords", converted("final_status").alias("final_status")),
+                                       stop_words(spark, base_dir))

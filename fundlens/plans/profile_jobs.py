@@ -127,3 +127,8 @@ def project_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def launch_rivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live campaigns of the same country at each project's launch, by its latest export."""
     return outcomes.live_rivals_at_launch(versions.latest_versions(read_campaigns(spark, base_dir)))
+
+
+def outcome_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of projects still without an outcome by days since launch."""
+    return outcomes.time_to_outcome(versions.current_versions(read_campaigns(spark, base_dir)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.operators import cleaning, evaluation
+from fundlens.operators import cleaning, evaluation, score_quality
 from fundlens.operators.versions import latest_versions
 from fundlens.plans.campaign_jobs import read_campaigns
 from fundlens.sources import read_table
@@ -45,3 +45,13 @@ def final_outcome_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     latest = latest_versions(read_campaigns(spark, base_dir))
     outcomes = latest.select("project_id", cleaning.converted("final_status").alias("final_status"))
     return evaluation.final_outcome_quality(read_scores(spark, base_dir), outcomes)
+
+
+def recalibrated_score_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each delivered score beside the success rate observed at it, per model."""
+    return score_quality.recalibrated_scores(read_scores(spark, base_dir))
+
+
+def score_accuracy_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error bars on the accuracy of each model and on the difference between models."""
+    return score_quality.accuracy_intervals(read_scores(spark, base_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlens.operators import sketches, words
+from fundlens.operators import sketches, word_relations, words
 from fundlens.sources import read_table
 from fundlens.sources.text_files import read_text_folder
 
@@ -78,3 +78,13 @@ def text_folder_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = words.word_count(read_text_folder(spark, folder))
     forms = Window.partitionBy(F.lower("word"))
     return counts.select("word", "count", F.sum("count").over(forms).alias("folded_count"))
+
+
+def probable_word_typos(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rare words that are probably misspellings of a frequent one."""
+    return word_relations.probable_typos(word_relations.letter_word_counts(read_lines(spark, base_dir)))
+
+
+def corpus_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word pairs that stand together far more often than chance explains."""
+    return word_relations.phrases(word_relations.word_pairs(read_lines(spark, base_dir)))

@@ -4,7 +4,9 @@ import pytest
 
 from fundlens.operators import words
 from fundlens.schemas import CAMPAIGN_SCHEMA, RAW_TEXT_COLUMNS, TEXT_LINE_SCHEMA
+from fundlens.streaming.live_accuracy import LiveAccuracy
 from fundlens.streaming.outcome_counts import start_daily_outcome_counts
+from fundlens.streaming.overdue import start_overdue_projects
 from fundlens.streaming.prepare import start_prepare_stream
 from fundlens.streaming.result_table import KeyedResultTable
 from fundlens.streaming.word_counts import start_word_count
@@ -112,3 +114,53 @@ def test_compaction_stopped_halfway_loses_nothing(spark, tmp_path, monkeypatch):
         table.write_batch(df, batch)  # the restarted stream replays batch 2
     assert table._latest_base(spark)[0] == 2
     assert sorted(map(tuple, table.read(spark).collect())) == [(f"k{i}", i) for i in range(4)]
+
+
+def test_overdue_projects_are_reported_without_their_next_row(spark, tmp_path):
+    day0, landing = dt.datetime(2013, 1, 1), str(tmp_path / "landing")
+    second = lambda day: str(int((day0 + dt.timedelta(days=day)).replace(tzinfo=dt.timezone.utc).timestamp()))
+
+    def row(project, deadline, status, day):
+        values = dict.fromkeys(RAW_TEXT_COLUMNS) | {"project_id": project, "deadline": deadline, "final_status": status}
+        return (*(values[c] for c in RAW_TEXT_COLUMNS), day0 + dt.timedelta(days=day))
+
+    # Made-up exports: an outcome in time, none at all, one that comes late, a deadline beyond the end, no deadline.
+    batches = [[row("in time", second(5), None, 0), row("silent", second(5), None, 0), row("late", second(5), "x", 0),
+                row("later", second(90), None, 0), row("undated", "junk", None, 0)],
+               [row("in time", second(5), "1", 6)], [row("other", second(3), None, 8)],
+               [row("late", second(50), "0", 20), row("late", second(5), "0", 20)], [row("late", second(5), "1", 30)]]
+    table = KeyedResultTable(str(tmp_path / "overdue"), ["project_id"])
+    seen = []
+    for i, rows in enumerate(batches):
+        _deliver(spark, rows, CAMPAIGN_SCHEMA, landing, f"part{i}")
+        stream = spark.readStream.schema(CAMPAIGN_SCHEMA).option("recursiveFileLookup", True).parquet(landing)
+        _run(start_overdue_projects(stream, table, str(tmp_path / "ckpt")))
+        seen.append({r.project_id: (r.overdue_from, r.resolved_at) for r in table.read(spark).collect()})
+    due = day0 + dt.timedelta(days=6)
+    assert seen[0] == seen[1] == {}
+    assert seen[2] == {"silent": (due, None), "late": (due, None), "other": (day0 + dt.timedelta(days=8), None)}
+    assert seen[4] == seen[3] == seen[2] | {"late": (due, day0 + dt.timedelta(days=20))}
+
+
+def test_live_accuracy_does_not_depend_on_order_or_repeats(spark, tmp_path):
+    day0 = dt.datetime(2013, 1, 1)
+    at = lambda day: day0 + dt.timedelta(days=day)
+    # Made-up scores and outcomes; the outcome of "far" lies over a year away.
+    scores = [[("a", "m", 0, 0.9, at(0)), ("far", "m", 0, 0.9, at(0)), ("null", "m", 0, None, at(0))],
+              [("a", "m", 0, 0.2, at(40)), ("a", "m", 0, 0.2, at(40)), ("b", "m", None, 0.6, at(40))]]
+    raw = lambda project, status, day: (*((project if c == "project_id" else status if c == "final_status" else None)
+                                          for c in RAW_TEXT_COLUMNS), at(day))
+    outcomes = [[raw("a", "0", 1)], [raw("a", "1", 50), raw("b", "junk", 50), raw("far", "1", 366)]]
+    schema = "project_id string, model string, final_status int, p double, scored_at timestamp_ntz"
+    for name, order in (("scores first", "ssoo"), ("outcomes first", "ooss"), ("by turns", "soso")):
+        folder, left = tmp_path / name.replace(" ", "_"), {"s": list(scores), "o": list(outcomes)}
+        live = LiveAccuracy(str(folder / "live"))
+        for kind, table_schema in (("s", schema), ("o", CAMPAIGN_SCHEMA)):
+            _deliver(spark, [], table_schema, str(folder / kind), "empty")
+        for i, kind in enumerate(order):
+            _deliver(spark, left[kind].pop(0), schema if kind == "s" else CAMPAIGN_SCHEMA, str(folder / kind), f"part{i}")
+            read = lambda k, s: spark.readStream.schema(s).option("recursiveFileLookup", True).parquet(str(folder / k))
+            for query in live.start(read("s", schema), read("o", CAMPAIGN_SCHEMA)):
+                _run(query)
+        found = {(r.score_day, r.model): tuple(r)[2:] for r in live.report(spark).collect()}
+        assert found == {(at(0).date(), "m"): (2, 1, 1.0), (at(40).date(), "m"): (2, 1, 0.0)}, name
