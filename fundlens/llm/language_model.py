@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -49,6 +50,8 @@ MIXED = 28
 SWEEPS, BURN_IN, STRENGTH = 12, 4, 2.0
 #: The same for the restaurant that each text is.
 TEXT_DISCOUNT, TEXT_STRENGTH = 0.8, 20.0
+#: Bytes of text in a part: the more, the fewer of its word sequences are distinct.
+PART_BYTES = 4 << 20
 #: Words before a word that have a restaurant.
 WORDS_BEFORE = 2
 
@@ -107,28 +110,33 @@ class Letters:
 class Sequences:
     """Distinct word sequences of texts: single words, pairs and so on up to ``WORDS_BEFORE + 1`` words.
 
-    For each length, ``keys`` has their sorted hashes, ``of_token`` the place there of
-    the sequence that ends with a token, and ``first`` a token for each key.
+    For each of the given ``lengths``, less one word, ``keys`` has their sorted hashes, ``of_token`` the place there of
+    the sequence that ends with a token, and ``first`` one such token for each key.
     ``context`` is the place of the sequence before a token among those one word
     shorter.  Key 0 stands for the start of a text.
     """
 
-    def __init__(self, names: np.ndarray, counts: np.ndarray):
+    def __init__(self, names: np.ndarray, counts: np.ndarray, lengths: range = range(WORDS_BEFORE + 1)):
         begins = np.cumsum(counts) - counts
-        self.keys, self.of_token, self.first, self.context = [], [], [], [np.zeros(len(names), np.int64)]
+        self.keys, self.of_token, self.first, self.context = {}, {}, {}, {}
         hashes = names
-        for length in range(WORDS_BEFORE + 1):
+        for length in range(lengths.stop):
             if length:
                 before = np.r_[np.uint64(0), hashes[:-1]]
                 before[begins] = 0
                 hashes = mix(mix(before + np.uint64(length)) + names)
-                context = np.r_[0, self.of_token[-1][:-1]]
-                context[begins] = 0
-                self.context.append(context)
-            keys, first, place = np.unique(np.r_[hashes, np.uint64(0)], return_index=True, return_inverse=True)
-            self.keys.append(keys)
-            self.of_token.append(place[:-1])
-            self.first.append(np.minimum(first, len(names) - 1))
+            if length - 1 in self.of_token:
+                self.context[length] = np.r_[0, self.of_token[length - 1][:-1]]
+                self.context[length][begins] = 0
+            if length in lengths:
+                every = np.r_[hashes, np.uint64(0)]
+                order = np.argsort(every)
+                every = every[order]
+                new = np.r_[True, every[1:] != every[:-1]]
+                place = np.empty(len(order), np.int64)
+                place[order] = np.cumsum(new) - 1
+                self.keys[length], self.of_token[length] = every[new], place[:-1]
+                self.first[length] = np.minimum(order[new], len(names) - 1)
 
 
 #: What lots add up for each key: customers of the dish, customers and tables of the
@@ -193,19 +201,19 @@ def seated_words(asked: DataFrame, level: int) -> DataFrame:
     return asked.groupBy("lot").applyInArrow(settle, _ANSWERS)
 
 
-def _answered(answers: pa.Table, level: int, keys: np.ndarray, lots: int) -> dict[str, np.ndarray]:
-    """The answers for a part's keys of one level, in the order of the keys."""
+def _answered(answers: pa.Table, level: int, keys: np.ndarray, lots: int, names: list[str]) -> dict[str, np.ndarray]:
+    """The named answers for a part's keys of one level, in the order of the keys."""
     rows = answers.filter(pc.equal(answers["level"], level)).sort_by("lot")
     sizes = [at.stop - at.start for _, at in groups_of((keys >> np.uint64(65 - lots.bit_length())).astype(np.int64))]
     return {name: np.concatenate([_numbers(x.as_py(), n) for x, n in zip(rows[name], sizes, strict=True)])
-            for name in [*_SUMS, "opens"]}
+            for name in names}
 
 
 def stored_parts(source: DataFrame) -> DataFrame:
     """Rows in parts of a few megabytes of text, stored so that each part stays the same."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
-        for rows, data, _ in text_chunks(batches, "text"):
+        for rows, data, _ in text_chunks(batches, "text", PART_BYTES):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
                 stream.write_batch(rows)
@@ -221,7 +229,7 @@ def _opened(rows: bytes) -> tuple[pa.RecordBatch, Letters]:
     return batch, Letters(*flat_text(batch.column("text")))
 
 
-def _sequences(rows: bytes) -> tuple[np.ndarray, Sequences]:
+def _sequences(rows: bytes, lengths: range) -> tuple[np.ndarray, Sequences]:
     """Whether the model learns from each token, and the sequences of a part."""
     batch = pa.ipc.open_stream(rows).read_next_batch()
     data, offsets = flat_text(batch.column("text"))
@@ -232,7 +240,7 @@ def _sequences(rows: bytes) -> tuple[np.ndarray, Sequences]:
     is_word[np.cumsum(counts) - 1] = False
     names = np.zeros(len(is_word), np.uint64)
     names[is_word] = byte_hashes(data).of(starts, ends)
-    return np.repeat(batch.column("learn").to_numpy(zero_copy_only=False), counts), Sequences(names, counts)
+    return np.repeat(batch.column("learn").to_numpy(zero_copy_only=False), counts), Sequences(names, counts, lengths)
 
 
 def word_restaurants(parts: DataFrame, lots: int) -> list[DataFrame]:
@@ -240,15 +248,15 @@ def word_restaurants(parts: DataFrame, lots: int) -> list[DataFrame]:
     def ask_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, rows in zip(batch["part"].to_pylist(), batch["rows"]):
-                learn, found = _sequences(rows.as_py())
-                keys = found.keys[-1]
-                served = np.bincount(found.of_token[-1][learn], minlength=len(keys))
+                learn, found = _sequences(rows.as_py(), range(WORDS_BEFORE, WORDS_BEFORE + 1))
+                keys = found.keys[WORDS_BEFORE]
+                served = np.bincount(found.of_token[WORDS_BEFORE][learn], minlength=len(keys))
                 yield from _asked(part, lots, keys, {"customers": served}).to_batches()
 
     def asking(level: int):
         def ask(texts: pa.Table, answers: pa.Table) -> pa.Table:
-            learn, found = _sequences(texts["rows"][0].as_py())
-            keys, longer = found.keys[level], _answered(answers, level + 1, found.keys[level + 1], lots)
+            learn, found = _sequences(texts["rows"][0].as_py(), range(level, level + 2))
+            keys, longer = found.keys[level], _answered(answers, level + 1, found.keys[level + 1], lots, ["customers", "opens"])
             # Each new table of a longer context sends a customer on.
             new = np.flatnonzero(longer["opens"])
             token = found.first[level + 1][new]
@@ -264,7 +272,8 @@ def word_restaurants(parts: DataFrame, lots: int) -> list[DataFrame]:
     asked, answers = parts.select("part", "rows").mapInArrow(ask_longest, _ASKED), []
     for level in reversed(range(WORDS_BEFORE + 1)):
         if answers:
-            asked = parts.groupBy("part").cogroup(answers[0].groupBy("part")).applyInArrow(asking(level), _ASKED)
+            asked = parts.groupBy("part").cogroup(answers[0].select(
+                "part", "level", "lot", "customers", "opens").groupBy("part")).applyInArrow(asking(level), _ASKED)
         answers.insert(0, reliable_checkpoint(seated_words(asked, level)))
         # Spark deletes the shuffle files of a finished level once its plan is collected.
         del asked
@@ -278,7 +287,7 @@ def letter_counts(parts: DataFrame, words: DataFrame, lots: int) -> DataFrame:
     def count(texts: pa.Table, answers: pa.Table) -> pa.Table:
         _, found = _opened(texts["rows"][0].as_py())
         names, first = np.unique(np.r_[found.names, np.uint64(0)], return_index=True)
-        new = first[_answered(answers, 0, names, lots)["opens"] > 0]
+        new = first[_answered(answers, 0, names, lots, ["opens"])["opens"] > 0]
         at = np.repeat(found.tokens[new], found.sizes[new]) + ranges(found.sizes[new])
         chosen = np.zeros(len(found.code), dtype=bool)
         chosen[at] = True
@@ -290,6 +299,7 @@ def letter_counts(parts: DataFrame, words: DataFrame, lots: int) -> DataFrame:
                                     pa.array(n.astype(np.int64))], ["kind", "key", "n"]))
         return pa.concat_tables(tables)
 
+    words = words.select("part", "level", "lot", "opens")
     found = parts.groupBy("part").cogroup(words.groupBy("part")).applyInArrow(count, "kind string, key long, n long")
     return found.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
@@ -470,7 +480,7 @@ def _scored(source: DataFrame, kept: list[str]) -> DataFrame:
 
         sequences, shorter = Sequences(found.names, found.counts), None
         for level, discount in enumerate(discounts):
-            known = _answered(answers, level, sequences.keys[level], lots)
+            known = _answered(answers, level, sequences.keys[level], lots, _SUMS)
             served = known["customers"][sequences.of_token[level]]
             if level == 0:
                 seen, inside, tables = known["seen"][sequences.of_token[0]], total, kinds
@@ -484,9 +494,7 @@ def _scored(source: DataFrame, kept: list[str]) -> DataFrame:
                          pa.array(add_up(np.log10(seen + 0.5) - scale)), pa.array(add_up(np.log10(here + beyond * chance)))],
                         names_out).filter(rows.column("asked"))
 
-    every = answers[0]
-    for more in answers[1:]:
-        every = every.union(more)
+    every = reduce(DataFrame.union, (a.select("part", "level", "lot", *_SUMS) for a in answers))
     result = parts.groupBy("part").cogroup(every.groupBy("part")).applyInArrow(score, ", ".join(map(" ".join, zip(names_out, types))))
     return result.select(*(F.col(k).alias(c) for c, k in zip(kept, carried)), "n_tokens", "n_known", F.lit(int(words)).cast("long").alias("train_tokens"),
                          "base_score", "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from fundlens.llm.lots import groups_of, lot_count, packed, part_column, part_of, unpacked
-from fundlens.llm.text_arrays import RangeHashes, byte_hashes, mix, text_chunks, word_bounds
+from fundlens.llm.text_arrays import RangeHashes, byte_hashes, gathered, mix, text_chunks, word_bounds
 
 #: Words in a window.
 WINDOW = 13
@@ -63,10 +63,13 @@ def repeated_edges(docs: DataFrame, size: int, lots: int) -> DataFrame:
         order = np.lexsort((hashes, ids, parts))
         return rows(parts[order], ids[order], hashes[order], True)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
         for batch, data, offsets in text_chunks(batches, "text"):
             hashes, begin, (_, _, first) = window_hashes(data, offsets, size)
-            ids = np.repeat(batch.column("doc_id").to_numpy(), np.diff(first))[begin]
+            yield len(data), [hashes, np.repeat(batch.column("doc_id").to_numpy(), np.diff(first))[begin]]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, ids in gathered(windows(batches)):
             order, later = _first_owners(hashes, ids)
             hashes, ids = hashes[order], ids[order]
             yield answers(ids[later], hashes[later])
@@ -98,11 +101,19 @@ def _merged(begin: np.ndarray, size: int, words: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def remove_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
+def _without(text: bytes, starts: np.ndarray, end: int, gone: np.ndarray) -> bytes:
+    """The text from which the marked words go with the space behind them; all else stays as it is."""
+    edges = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8)))
+    cuts = np.r_[0, np.r_[starts, end][edges], len(text)].tolist()
+    return b"".join([text[a:b] for a, b in zip(cuts[::2], cuts[1::2])])
+
+
+def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, keep_layout: bool = False) -> DataFrame:
     """Remove every word in a window of ``size`` words that a smaller ``doc_id`` has too.
 
     Windows are judged on the input.  Adds ``n_words``, ``n_removed`` and ``kept``,
-    the remaining words joined by single spaces; the columns of ``docs`` stay.  Null
+    the remaining words joined by single spaces, or with the spaces and line breaks that
+    they had (``keep_layout``); the columns of ``docs`` stay.  Null
     texts have no words, rows with equal ids never remove each other's words, and a
     row without id yields to all that have one.
     """
@@ -135,7 +146,11 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
                 removed = np.diff(np.r_[0, np.cumsum(gone)][first])
                 kept = []
                 for text, (a, b) in enumerate(zip(first, first[1:])):
-                    words = data[offsets[text]:offsets[text + 1]].tobytes().split()
+                    source = data[offsets[text]:offsets[text + 1]].tobytes()
+                    if keep_layout:
+                        kept.append(_without(source, starts[a:b] - offsets[text], len(source), gone[a:b]) if removed[text] else source)
+                        continue
+                    words = source.split()
                     if removed[text]:
                         words = [words[i] for i in np.flatnonzero(~gone[a:b])]
                     kept.append(b" ".join(words))

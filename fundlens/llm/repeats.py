@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from fundlens.llm.lots import groups_of, lot_count, packed, part_column, part_of, unpacked
-from fundlens.llm.text_arrays import RangeHashes, byte_hashes, mix, ranges, text_chunks
+from fundlens.llm.text_arrays import RangeHashes, byte_hashes, gathered, mix, ranges, text_chunks
 from fundlens.session import reliable_checkpoint
 
 #: Bytes of a string that may occur only once.
@@ -101,14 +101,17 @@ def settle_by_hash(docs: DataFrame, window: int, parts: int) -> DataFrame:
     fields = [("leads", np.uint64), ("wholes", np.uint64), ("ids", np.int64), ("starts", np.int64),
               ("ends", np.int64), ("backs", np.uint16), ("sent", np.uint8)]
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
         for batch, data, offsets in text_chunks(batches, "text"):
             hashes, low, high, at = suffix_runs(data, offsets, window)
             text = np.searchsorted(offsets, low, side="right") - 1
-            ids, start = batch.column("doc_id").to_numpy()[text], low - offsets[text]
-            leads = hashes.of(at, at + lead)
+            start = low - offsets[text]
             wholes = hashes.of(low, high + window) ^ mix(((at - low) << 16 | (high - low)).astype(np.uint64))
-            ends, backs = start + high - low + window, (at - low).astype(np.uint16)
+            yield len(data), [hashes.of(at, at + lead), wholes, batch.column("doc_id").to_numpy()[text], start,
+                              start + high - low + window, (at - low).astype(np.uint16)]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for leads, wholes, ids, start, ends, backs in gathered(suffixes(batches)):
             order = np.lexsort((wholes, leads))
             same = (leads[order][1:] == leads[order][:-1]) & (wholes[order][1:] == wholes[order][:-1])
             twice = np.zeros(len(order), dtype=bool)
@@ -321,7 +324,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, crowd: int = CROWD) ->
     unsure = reliable_checkpoint(by_part.cogroup(settled.where("open").groupBy("part")).applyInArrow(
         surroundings, "lead binary, text binary, owner long, start long, back int"))
     unsure = unsure.withColumn("beginning", F.xxhash64("lead"))
-    crowded = F.broadcast(unsure.groupBy("beginning").count().where(F.col("count") > crowd).select("beginning"))
+    crowded = unsure.groupBy("beginning").count().where(F.col("count") > crowd).select("beginning")
     counted = (unsure.join(crowded, "beginning", "left_semi").select("text", "owner", "start")
                .mapInArrow(windows, "lot int, hashes binary, ids binary, starts binary, ends binary")
                .groupBy("lot").applyInArrow(count_windows, _SPANS))

@@ -12,7 +12,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that one set of temporary arrays covers; a longer text gets its own.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
+#: Bytes of text whose findings a task settles and sends together.
+GATHERED_BYTES = 4 << 20
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return end a word.
 IS_SPACE = np.zeros(256, dtype=bool)
@@ -53,6 +55,23 @@ def text_chunks(batches: Iterator[pa.RecordBatch], text: str,
             first = last
 
 
+def gathered(found: Iterator[tuple[int, list[np.ndarray]]], limit: int = GATHERED_BYTES) -> Iterator[list[np.ndarray]]:
+    """Join the arrays found in successive chunks until about ``limit`` bytes of text are covered.
+
+    Each item is the size of a chunk and its arrays, which are small beside those that
+    finding them takes.
+    """
+    waiting, size = [], 0
+    for covered, arrays in found:
+        waiting.append(arrays)
+        size += covered
+        if size >= limit:
+            yield [np.concatenate(a) for a in zip(*waiting)]
+            waiting, size = [], 0
+    if waiting:
+        yield [np.concatenate(a) for a in zip(*waiting)]
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray,
                 is_space: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the number of words before each text."""
