@@ -19,8 +19,8 @@ class apart.  A plain word-frequency model serves as the measure to beat.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -28,7 +28,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fundlens.llm.lots import TEXT_PER_LOT, groups_of, packed, unpacked
 from fundlens.llm.text_arrays import ASCII_LOWER, IS_SPACE, byte_hashes, flat_text, mix, ranges, text_chunks, word_bounds
@@ -275,13 +275,21 @@ def word_restaurants(parts: DataFrame, lots: int) -> list[DataFrame]:
             asked = parts.groupBy("part").cogroup(answers[0].select(
                 "part", "level", "lot", "customers", "opens").groupBy("part")).applyInArrow(asking(level), _ASKED)
         answers.insert(0, reliable_checkpoint(seated_words(asked, level)))
-        # Spark deletes the shuffle files of a finished level once its plan is collected.
-        del asked
-        gc.collect()
-        parts.sparkSession.sparkContext._jvm.System.gc()
     return answers
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each query as soon as it ends, not once its plan is collected."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def letter_counts(parts: DataFrame, words: DataFrame, lots: int) -> DataFrame:
     """Occurrences ``n`` of each ``key`` in the spelling of new words; ``kind`` is ``letter`` or ``byte``."""
     def count(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -456,13 +464,14 @@ def _scored(source: DataFrame, kept: list[str]) -> DataFrame:
     """Scores of the rows ``asked`` for, by a model of those to ``learn`` from."""
     parts = stored_parts(source)
     lots = 1 << max(3, int((parts.agg(F.sum("size")).first()[0] or 0) // TEXT_PER_LOT).bit_length())
-    answers = word_restaurants(parts, lots)
+    with brief_shuffles(source.sparkSession):
+        answers = word_restaurants(parts, lots)
+        spelling = reliable_checkpoint(letter_counts(parts, answers[0], lots))
     sums = [{k: v or 0 for k, v in a.agg(*(F.sum(t).alias(t) for t in _TOTALS)).first().asDict().items()} for a in answers]
     discounts = [min(max(s["once"] / max(s["once"] + 2 * s["twice"], 1), 0.05), 0.95) for s in sums]
     total, kinds, words = (sums[0][k] for k in ("total", "kinds", "words"))
     scale = float(np.log10(words + 0.5 * (kinds + 1)))
-    shared = source.sparkSession.sparkContext.broadcast(
-        fit_letter_model(reliable_checkpoint(letter_counts(parts, answers[0], lots))))
+    shared = source.sparkSession.sparkContext.broadcast(fit_letter_model(spelling))
     carried = [f"kept_{i}" for i in range(len(kept))]
     names_out = [*carried, "n_tokens", "n_known", "base_score", "score"]
     types = [*(source.schema[k].dataType.simpleString() for k in carried), "long", "long", "double", "double"]
