@@ -18,11 +18,18 @@ from fundlens.llm.toxicity import score_toxicity, toxicity_model
 from fundlens.session import fresh_path
 
 
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = score_toxicity(docs.withColumn("body", F.col("text")), toxicity_model(docs, labels))
-    return scored.where("predicted = 0").withColumnRenamed("body", "text").select(docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return score_toxicity(rows, toxicity_model(docs, labels)).where("predicted = 0").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,25 +49,35 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of earlier ones; those left empty by it go."""
-    found = remove_repeated_passages(docs)
+    """Documents without the passages of earlier ones; those left without a word go.
+
+    What stays of a text keeps its spaces and line breaks.  Null texts and texts without
+    words stay as they are.  Rows that share an id never take each other's passages.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    found = remove_repeated_passages(docs.select("doc_id", "text", F.struct(*others).alias("row")), keep_layout=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return (found.where("n_removed = 0 or n_removed < n_words")
-            .withColumns({"text": text, "n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)})
-            .select(docs.columns))
+    left = {c: F.col(f"row.`{c}`") for c in others} | {"text": text}
+    if "n_chars" in left:
+        size = F.char_length(text).cast(docs.schema["n_chars"].dataType)
+        left["n_chars"] = F.when(F.col("n_removed") > 0, size).otherwise(left["n_chars"])
+    return found.where("n_removed = 0 or n_removed < n_words").select(*(left[c].alias(c) for c in docs.columns))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated so that languages reach their shares of tokens; none is dropped."""
+    """Documents repeated so that languages reach their shares of tokens; none is dropped.
+
+    Null and empty texts are used once.
+    """
     labelled = language_examples(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    mixed = mix_documents(docs.withColumn("body", F.col("text")), labelled, LANGUAGE_SHARES)
-    return (mixed.withColumnRenamed("body", "text")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    mixed = mix_documents(rows, labelled, LANGUAGE_SHARES, tokenizer_path())
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of all documents, packed into sequences of 2,048 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack_documents(docs, tokenizer_path())
 
 
 STAGES = [
