@@ -27,6 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -160,14 +161,17 @@ def _asked(part: int, lots: int, keys: np.ndarray, sums: dict[str, np.ndarray])
 
 
 def _small(values: np.ndarray) -> bytes:
-    """Counts in as few bytes each as the largest needs, and none if all are zero."""
+    """Counts in as few bytes each as the largest needs, compressed, and none if all are zero."""
     most = int(values.max(initial=0))
-    return packed(values.astype(np.min_scalar_type(most))) if most else b""
+    return zstandard.compress(packed(values.astype(np.min_scalar_type(most))), 1) if most else b""
 
 
 def _numbers(data: bytes, size: int) -> np.ndarray:
     """The ``size`` counts that :func:`_small` wrote."""
-    return unpacked(data, np.dtype(f"u{len(data) // size}")).astype(np.int64) if data else np.zeros(size, np.int64)
+    if not data:
+        return np.zeros(size, np.int64)
+    data = zstandard.decompress(data)
+    return unpacked(data, np.dtype(f"u{len(data) // size}")).astype(np.int64)
 
 
 def seated_words(asked: DataFrame, level: int) -> DataFrame:
@@ -215,7 +219,7 @@ def stored_parts(source: DataFrame) -> DataFrame:
         part = TaskContext.get().partitionId() << 32
         for rows, data, _ in text_chunks(batches, "text", PART_BYTES):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as stream:
                 stream.write_batch(rows)
             yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([len(data)]), pa.array([sink.getvalue().to_pybytes()])],
                                              ["part", "size", "rows"])
