@@ -87,20 +87,19 @@ class Letters:
         self.bytes = np.zeros(stops[-1], dtype=np.int32)
         letter = np.ones(stops[-1], dtype=bool)
         letter[stops - 1] = False
-        self.bytes[letter] = data[~IS_SPACE[data]]
+        letters = data[~IS_SPACE[data]]
+        self.bytes[letter] = letters
         classes = np.full(stops[-1], GAP, dtype=np.int32)
         classes[stops[last] - 1] = END
-        classes[letter] = CLASS_OF[self.bytes[letter]]
+        classes[letter] = CLASS_OF[letters]
         self.code = classes.copy()
         final = stops[last] - 1
         begins = np.r_[0, final[:-1] + 1]
         for back in range(1, ORDER + 1):
-            before = np.zeros_like(classes)
-            before[back:] = classes[:-back]
-            for k in range(back):
-                place = begins + k
-                before[place[place <= final]] = END
-            self.code |= before << (BITS * back)
+            self.code[back:] |= classes[:-back] << (BITS * back)
+        for k in range(ORDER):
+            place = (begins + k)[begins + k <= final]
+            self.code[place] &= (1 << (BITS * (k + 1))) - 1
 
     def mixed(self) -> tuple[np.ndarray, np.ndarray]:
         """Places of letters whose class has several bytes, and each byte after the class before it."""
@@ -219,7 +218,7 @@ def stored_parts(source: DataFrame) -> DataFrame:
         part = TaskContext.get().partitionId() << 32
         for rows, data, _ in text_chunks(batches, "text", PART_BYTES):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as stream:
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as stream:
                 stream.write_batch(rows)
             yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([len(data)]), pa.array([sink.getvalue().to_pybytes()])],
                                              ["part", "size", "rows"])
@@ -423,16 +422,18 @@ def fit_letter_model(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return table, np.log10(np.where(chance > 0, chance, 1)).ravel()
 
 
-def seats_in_text(names: np.ndarray, of_text: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text as a restaurant below that of the corpus, token by token.
+def seats_in_text(words: np.ndarray, of_text: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text as a restaurant below that of the corpus, token by token; ``words`` numbers the words from 0.
 
     Returns the probability of a token from what its text held before, and the
     weight that remains for the corpus.  A word sits at one table of its text.
     """
-    order = np.lexsort((np.arange(len(names)), names, of_text))
-    new = np.ones(len(names), dtype=bool)
-    new[1:] = (names[order][1:] != names[order][:-1]) | (of_text[order][1:] != of_text[order][:-1])
-    place = np.arange(len(names))
+    # Text, word and place in one number each sort faster than three columns.
+    place = np.arange(len(words))
+    bits = len(words).bit_length()
+    keys = np.sort((of_text * (int(words.max()) + 1) + words) << bits | place)
+    order, keys = keys & ((1 << bits) - 1), keys >> bits
+    new = np.r_[True, keys[1:] != keys[:-1]]
     before, is_new = np.empty_like(place), np.empty_like(new)
     before[order] = place - place[new][np.cumsum(new) - 1]
     is_new[order] = new
@@ -501,7 +502,7 @@ def _scored(source: DataFrame, kept: list[str]) -> DataFrame:
                 inside, tables = (shorter[k][sequences.context[level]] for k in ("inside", "tables"))
             chance = (np.maximum(served - discount, 0) + (STRENGTH + discount * tables) * chance) / (STRENGTH + inside)
             shorter = known
-        here, beyond = seats_in_text(found.names, found.of_text, found.counts)
+        here, beyond = seats_in_text(sequences.of_token[0], found.of_text, found.counts)
         add_up = lambda values: np.bincount(found.of_text, values, size)
         return pa.table([*(rows.column(k) for k in carried), pa.array(found.counts), pa.array(add_up(seen > 0).astype(np.int64)),
                          pa.array(add_up(np.log10(seen + 0.5) - scale)), pa.array(add_up(np.log10(here + beyond * chance)))],
