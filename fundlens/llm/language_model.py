@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fundlens.llm.lots import TEXT_PER_LOT, groups_of, packed, unpacked
-from fundlens.llm.text_arrays import ASCII_LOWER, IS_SPACE, byte_hashes, flat_text, mix, ranges, text_chunks, word_bounds
+from fundlens.llm.text_arrays import ASCII_LOWER, IS_SPACE, flat_text, mix, ranges, text_chunks, word_bounds, word_hashes
 from fundlens.session import reliable_checkpoint
 
 #: Letters of context, and bits of a class.
@@ -78,13 +78,13 @@ class Letters:
         is_word = np.ones(len(self.of_text), dtype=bool)
         is_word[last] = False
         self.names = np.zeros(len(is_word), dtype=np.uint64)
-        self.names[is_word] = byte_hashes(data).of(starts, ends)
+        self.names[is_word] = word_hashes(data, starts, ends)
         sizes = np.ones(len(is_word), dtype=np.int64)
         sizes[is_word] += ends - starts
         stops = np.cumsum(sizes)
         self.tokens, self.sizes = stops - sizes, sizes
 
-        self.bytes = np.zeros(stops[-1], dtype=np.int32)
+        self.bytes = np.zeros(stops[-1], dtype=np.uint8)
         letter = np.ones(stops[-1], dtype=bool)
         letter[stops - 1] = False
         letters = data[~IS_SPACE[data]]
@@ -242,7 +242,7 @@ def _sequences(rows: bytes, lengths: range) -> tuple[np.ndarray, Sequences]:
     is_word = np.ones(counts.sum(), dtype=bool)
     is_word[np.cumsum(counts) - 1] = False
     names = np.zeros(len(is_word), np.uint64)
-    names[is_word] = byte_hashes(data).of(starts, ends)
+    names[is_word] = word_hashes(data, starts, ends)
     return np.repeat(batch.column("learn").to_numpy(zero_copy_only=False), counts), Sequences(names, counts, lengths)
 
 

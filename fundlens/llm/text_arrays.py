@@ -119,6 +119,18 @@ def byte_hashes(data: np.ndarray) -> RangeHashes:
     return RangeHashes(_BYTE_CODES[data])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of words, found slice by slice so that the arrays they take stay small."""
+    step = CHUNK_BYTES // 2
+    cuts = np.searchsorted(starts, np.arange(0, len(data) + step, step))
+    found = np.zeros(len(starts), np.uint64)
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            begin = starts[a]
+            found[a:b] = byte_hashes(data[begin:ends[b - 1]]).of(starts[a:b] - begin, ends[a:b] - begin)
+    return found
+
+
 def ranges(counts: np.ndarray) -> np.ndarray:
     """0, 1, ... count - 1 for each count, one after another."""
     ends = np.cumsum(counts)
