@@ -3,16 +3,20 @@
 import hashlib
 import os
 import random
+import string
+import struct
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fundlens.llm import (language_model, mixing, near_duplicates, packing, passages, quality, repeats, token_counts,
-                          toxicity, vector_search)
+from fundlens.llm import (language_model, mixing, near_duplicates, packing, passages, quality, repeats, text_arrays,
+                          token_counts, toxicity, vector_search)
 
 SCHEMA = "doc_id long, text string, row string, part string, fingerprint string"
 
@@ -172,6 +176,19 @@ def test_packing_is_a_lossless_round_trip(docs, nothing, texts, tokenizer_path):
     assert packing.pack_documents(nothing, tokenizer_path).count() == 0
 
 
+def test_pieces_hold_the_tokens_of_their_documents(docs, texts, tokenizer_path):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    expected = set()
+    for i, text in texts.items():
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        for piece, start in enumerate(range(0, len(ids), 256)):
+            part = ids[start:start + 256]
+            expected.add((i, piece, start, len(part), zlib.crc32(struct.pack(f"<{len(part)}I", *part))))
+    found = packing.pack_documents(docs, tokenizer_path, 256).select("doc_id", "piece", "start", "length", "ids_crc32").collect()
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
+
+
 def test_counts_follow_edits(spark, texts, tokenizer_path):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(tokenizer_path)
@@ -201,6 +218,35 @@ def test_quality_counts_and_verdicts(docs, nothing, texts):
     assert quality.quality_report(nothing).count() == 0
 
 
+def test_texts_that_compress_too_well_or_too_badly_go(spark):
+    # Made-up texts: prose of several lengths, the same sentence over and over, junk, and prose with junk in it.
+    rng = random.Random(4)
+    words = ["".join(rng.choice("etaoinshrdlu") for _ in range(rng.randint(2, 9))) for _ in range(900)]
+    prose = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    junk = lambda n: " ".join("".join(rng.choice(string.printable[:94]) for _ in range(12)) for _ in range(n))
+    texts = [prose(n) for n in (60, 150, 400, 1500, 6000)]
+    texts += [", ".join([prose(12)] * 80), junk(60), junk(900), prose(1500) + " " + junk(700), prose(3000) + " " + junk(60)]
+
+    def accepted(text):
+        packed_size = lambda part: len(zstandard.ZstdCompressor(level=quality.LEVEL, write_content_size=False).compress(part))
+        low, high = next((low, high) for most, low, high in quality.WHOLE_BANDS if len(text) <= most)
+        if not low <= len(text) / packed_size(text) <= high:
+            return False
+        size = quality.CHUNK
+        chunks = [text[i:i + size] for i in range(0, len(text), size)]
+        if len(chunks) == 1:
+            return True
+        chunks[-1] = text[-size:]
+        bad = [c for c in chunks if not quality.CHUNK_LOW <= size / packed_size(c) <= quality.CHUNK_HIGH]
+        return len(bad) / len(chunks) <= quality.CHUNK_SHARE
+
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in quality.quality_report(table).collect()}
+    assert {i: r.kept for i, r in found.items()} == {
+        i: accepted(t.encode()) and not found[i].base_failed for i, t in enumerate(texts)}
+    assert all(found[i].kept for i in range(5)) and not any(found[i].kept for i in (5, 6, 7, 8))
+
+
 def test_toxicity_learns_marked_words(spark):
     # Made-up insults mark the toxic texts.
     rng = random.Random(9)
@@ -274,6 +320,36 @@ def test_word_order_counts(spark):
     assert mean["prose"] > mean["shuffled"] + 50
 
 
+def test_a_text_serves_its_own_words_again():
+    rng = np.random.default_rng(6)
+    counts = np.array([1, 40, 7, 200])
+    words = rng.integers(0, 15, counts.sum())
+    here, beyond = language_model.seats_in_text(words, np.repeat(np.arange(4), counts), counts)
+    discount, strength = language_model.TEXT_DISCOUNT, language_model.TEXT_STRENGTH
+    place = 0
+    for size in counts:
+        seen = Counter()
+        for word in words[place:place + size]:
+            seated = strength + sum(seen.values())
+            assert here[place] == pytest.approx(max(seen[word] - discount, 0) / seated)
+            assert beyond[place] == pytest.approx((strength + discount * len(seen)) / seated)
+            # Over all words the probabilities add up to one.
+            assert sum(n - discount for n in seen.values()) / seated + beyond[place] == pytest.approx(1)
+            seen[int(word)] += 1
+            place += 1
+
+
+def test_words_hash_alike_wherever_they_stand():
+    # A text longer than one slice, with a word that is longer still.
+    text = b"some words " * 120_000 + b"y" * 1_200_000 + b" some  words yy"
+    data = np.frombuffer(text, np.uint8)
+    starts, ends, _ = text_arrays.word_bounds(data, np.array([0, len(data)]))
+    found = text_arrays.word_hashes(data, starts, ends)
+    assert len(set(found.tolist())) == len(set(text.split())) == 4
+    assert found[0] == found[-3] and found[1] == found[-2]
+    assert found.tolist() == text_arrays.byte_hashes(data).of(starts, ends).tolist()
+
+
 def test_seating_keeps_every_dish_at_a_table():
     customers = np.array([1, 2, 50, 100_000])
     tables = language_model.seat(customers, np.full(4, 3.0), 0.5, np.random.default_rng(0))
