@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundlens.operators import keyword_rules, topics
 from fundlens.operators import text_features as tf
 from fundlens.operators.cleaning import converted, label_is_valid
+from fundlens.operators.drift import feature_drift
 from fundlens.operators.versions import current_versions
 from fundlens.plans.campaign_jobs import prepared_campaigns, read_campaigns
 from fundlens.sources import read_table
@@ -92,6 +93,11 @@ def term_association_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return tf.term_outcome_association(filtered_documents(spark, base_dir))
 
 
+def feature_drift_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each export year's campaigns differ from all earlier ones, feature by feature."""
+    return feature_drift(filtered_documents(spark, base_dir))
+
+
 def campaign_topic_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topics of every project's current title, description and keywords."""
     projects = current_versions(read_campaigns(spark, base_dir))

@@ -27,6 +27,7 @@ from fundlens.functions.vectors import vector_entries, vector_width
 from fundlens.operators import modeling, splits, tuning
 from fundlens.operators.cleaning import converted, label_is_valid, prepared_columns
 from fundlens.operators.evaluation import accuracy_of, ranking_quality
+from fundlens.operators.explanations import explain_scores
 from fundlens.plans.campaign_jobs import prepare_campaigns_table, prepared_campaigns, read_campaigns
 from fundlens.plans.feature_jobs import stop_words
 from fundlens.session import durable_area, fresh_path, path_exists, reliable_checkpoint
@@ -92,6 +93,13 @@ def tree_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return table
 
 
+def explained_test_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every word, number and category adds to the tuned logistic model's score of each test row."""
+    train, test = _split(spark, base_dir)
+    model = tuning.tune_logistic(train, stop_words(spark, base_dir)).best_model
+    return explain_scores(model, _feature_names(model, "text:{}", "{}:{}"), test)
+
+
 def both_grids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both searches with text features fitted once per minimum document frequency."""
     train, _ = _split(spark, base_dir)
@@ -333,7 +341,7 @@ def tree_node_table(spark: SparkSession, base_dir: str) -> DataFrame:
                                        "prediction double, impurity double, failed double, succeeded double")
 
 
-def _feature_names(model: PipelineModel) -> list[str]:
+def _feature_names(model: PipelineModel, term: str = "tfidf:{}", label: str = "{}={}") -> list[str]:
     names: list[str] = []
     terms = []
     for stage in model.stages:
@@ -345,11 +353,11 @@ def _feature_names(model: PipelineModel) -> list[str]:
             inputs = stage.getInputCols()
     for col in inputs:
         if col == "tfidf":
-            names += [f"tfidf:{t}" for t in terms]
+            names += [term.format(t) for t in terms]
         elif col.endswith("_onehot"):
             base = col[: -len("_onehot")]
             idx = modeling.CATEGORY_FEATURES.index(base)
-            names += [f"{base}={label}" for label in labels[idx]]
+            names += [label.format(base, value) for value in labels[idx]]
         else:
             names.append(col)
     return names
