@@ -46,7 +46,8 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Equally long lists of numbers as the rows of a matrix."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(column), len(values) // max(len(column), 1))
 
 
 def lists(rows: np.ndarray) -> pa.ListArray:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fundlens.llm import hard_negatives, nearest_vectors, vectors
+from fundlens.llm import hard_negatives, nearest_vectors, vector_search, vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, cell string, score string, row string"
 
@@ -49,6 +49,43 @@ def test_hard_negatives(table, data, monkeypatch, size):
     assert sorted(map(tuple, found)) == sorted(expected) and expected
 
 
+@pytest.mark.parametrize(("cell", "size"), [(2048, 8192), (40, 50), (1, 8192)])
+def test_largest_products_over_cells(table, data, monkeypatch, cell, size):
+    monkeypatch.setattr(vector_search, "CELL", cell)
+    monkeypatch.setattr(vectors, "ROWS", size)
+    monkeypatch.setattr(vectors, "ASKS", size)
+    ids, values = padded(data)
+    codes = np.floor(256 * values).astype(int)
+    expected = []
+    for query in np.flatnonzero(ids % 50 == 0):
+        scores = codes @ codes[query]
+        order = [i for i in np.lexsort((ids, -scores)) if i != query][:5]
+        expected += [(ids[query], rank, ids[i], scores[i]) for rank, i in enumerate(order, 1)]
+    found = vector_search.largest_inner_products(table, table.where("vec_id % 50 = 0")).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+    assert vector_search.largest_inner_products(table.limit(0), table).count() == 0
+    assert vector_search.largest_inner_products(table, table.limit(0)).count() == 0
+
+
+def test_search_skips_most_cells_of_clustered_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(40, 16))
+    centres /= np.sqrt((centres ** 2).sum(1))[:, None]
+    rows = [(i, (centres[i % 40] + rng.normal(size=16) * 0.01).tolist()) for i in range(4000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    visits, meet = [], vector_search.meet_in_cells
+
+    def counted(rows, asks, *rest):
+        visits.append((asks.count(), rows.select("cell").distinct().count()))
+        return meet(rows, asks, *rest)
+    monkeypatch.setattr(vector_search, "meet_in_cells", counted)
+    monkeypatch.setattr(vector_search, "CELL", 20)
+    vector_search.largest_inner_products(table, table.where("vec_id % 50 = 0"))
+    (first, cells), (others, _) = visits
+    assert first == 80 and cells > 100
+    assert others < 0.1 * 80 * cells
+
+
 def test_vectors_without_a_label_take_no_part(table):
     unlabelled = table.withColumn("label", F.lit(None).cast("int"))
     assert hard_negatives.hard_negatives(unlabelled, F.col("vec_id") % 100 == 0).count() == 0
