@@ -28,7 +28,7 @@ from fundlens.session import reliable_checkpoint
 #: Components are multiplied by this and rounded down.
 SCALE = 256
 #: Entries of a page, vectors that a cell holds on average, and the most centres that tasks receive.
-PAGE, CELL, CENTRES = 64, 2048, 1024
+PAGE, CELL, CENTRES = 512, 4096, 1024
 #: Room for rounding in distances, relative to the length of the vectors.
 SLACK = 1e-9
 
@@ -51,7 +51,7 @@ class MTree:
     def _build(self, members: np.ndarray, parent: np.ndarray) -> int:
         """Add the page of these vectors and all below it; returns its number."""
         if len(members) <= PAGE:
-            entries = (members, None, self._distances(self.points[members], parent), None, None)
+            entries = ((self.ids[members], self.vectors[members]), None, self._distances(self.points[members], parent), None, None)
         else:
             # Evenly spaced members serve as centres, and every member joins the nearest.
             wanted = min(PAGE, -(-len(members) // (PAGE // 2)))
@@ -95,13 +95,20 @@ class MTree:
                     if bound <= limit:
                         heapq.heappush(queue, (bound, below[entry], distance))
                 continue
-            members = members[gap <= limit]
-            members = members[self.ids[members] != query_id]
-            scores = (self.vectors[members] @ query).astype(np.int64)
-            best += zip(scores.tolist(), (-self.ids[members]).tolist())
+            ids, vectors = members
+            near = gap <= limit
+            if not near.all():
+                ids, vectors = ids[near], vectors[near]
+            scores = vectors @ query
+            # Most vectors score less than the worst that is kept.
+            some = np.flatnonzero((scores >= floor) & (ids != query_id))
+            if not len(some):
+                continue
+            best += zip(scores[some].astype(np.int64).tolist(), (-ids[some]).tolist())
             if len(best) >= k:
                 best = heapq.nlargest(k, best)
-                limit = min(limit, distance_of(best[-1][0]))
+                floor = max(floor, best[-1][0])
+                limit = distance_of(floor)
         return [(score, -vec_id) for score, vec_id in heapq.nlargest(k, best)]
 
 

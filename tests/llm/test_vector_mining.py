@@ -49,7 +49,7 @@ def test_hard_negatives(table, data, monkeypatch, size):
     assert sorted(map(tuple, found)) == sorted(expected) and expected
 
 
-@pytest.mark.parametrize(("cell", "size"), [(2048, 8192), (40, 50), (1, 8192)])
+@pytest.mark.parametrize(("cell", "size"), [(4096, 8192), (40, 50), (1, 8192)])
 def test_largest_products_over_cells(table, data, monkeypatch, cell, size):
     monkeypatch.setattr(vector_search, "CELL", cell)
     monkeypatch.setattr(vectors, "ROWS", size)
