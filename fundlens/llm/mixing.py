@@ -19,8 +19,6 @@ from fundlens.llm.packing import word_encoder
 from fundlens.llm.text_arrays import ASCII_LOWER, byte_hashes, text_chunks, word_bounds
 from fundlens.session import reliable_checkpoint
 
-#: Labelled texts that the classifier learns from at most.
-TRAINING_TEXTS = 4000
 #: Word features of the classifier.
 FEATURES = 1 << 18
 STEPS = 30
@@ -162,9 +160,9 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, shares: Mapping[str, flo
 
 
 def language_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of known language that the labels call good, as many as the classifier may use."""
-    good = labels.where("quality = 1 and toxic = 0").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
-    return docs.join(F.broadcast(good), "doc_id").select("text", F.col("lang").alias("domain"))
+    """All texts of known language that the labels call good."""
+    good = labels.where("quality = 1 and toxic = 0").select("doc_id")
+    return docs.join(good, "doc_id").select("text", F.col("lang").alias("domain"))
 
 
 #: Shares of tokens by language.

@@ -287,6 +287,12 @@ def test_mixing_meets_target_shares(spark):
     assert mixed.count() == 502 and mixed.where("copies < 1").count() == 0
 
 
+def test_mixing_learns_from_every_labelled_text(spark):
+    docs = spark.range(9000).selectExpr("id as doc_id", "'two words' as text", "'en' as lang")
+    labels = spark.range(9000).selectExpr("id as doc_id", "int(id % 3 > 0) as quality", "0 as toxic")
+    assert mixing.language_examples(docs, labels).count() == 6000
+
+
 def test_language_model_scores(spark, docs, nothing, texts):
     table = docs.select("doc_id", "text")
     training = table.where("doc_id % 4 != 0")
