@@ -77,3 +77,16 @@ def test_stages_take_an_empty_table(spark, corpus):
     nothing = spark.read.parquet(f"{folder}/documents.parquet").where(F.lit(False))
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, nothing, folder).count() == 0
+
+
+def test_language_mix_learns_from_every_labelled_text(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    docs = spark.range(5000).selectExpr("id as doc_id", "'two words' as text", "'en' as lang")
+    spark.range(5000).selectExpr("id as doc_id", "1 as quality", "0 as toxic").write.parquet(f"{folder}/labels.parquet")
+    learned = []
+
+    def mix(rows, labelled, *_):
+        learned.append(labelled.count())
+        return rows.withColumn("copies", F.lit(1))
+    monkeypatch.setattr(corpus_pipeline, "mix_documents", mix)
+    assert corpus_pipeline.mix_languages(spark, docs, folder).count() == 5000 and learned == [5000]
