@@ -34,6 +34,17 @@ def test_relaunches_are_those_of_all_pairs(spark):
     assert relaunches.relaunched_campaigns(table.limit(0)).count() == 0
 
 
+def test_only_sets_that_share_two_rare_words_are_compared(spark):
+    # Made-up sets: all hold the same rare word, and only the first and the last are alike.
+    rows = [(i, " ".join(["rare", *(f"w{i}x{j}" for j in range(9))])) for i in range(50)]
+    rows += [(50, rows[0][1] + " more")]
+    sets = spark.createDataFrame(rows, "key long, words string")
+    marked = relaunches._marked(sets)
+    shared = marked.groupBy("mark").agg(F.collect_set("key").alias("keys")).where("size(keys) > 1")
+    assert {tuple(sorted(r.keys)) for r in shared.collect()} == {(0, 50)}
+    assert [tuple(r) for r in relaunches.similar_sets(sets).collect()] == [(0, 50, pytest.approx(10 / 11))]
+
+
 def test_keyword_rules_are_those_of_all_combinations(spark):
     rng = random.Random(5)
     rows = [("-".join(rng.choices(["Film", "short", "new", "the", "music", "", "art"], k=rng.randint(0, 6))), rng.randint(0, 1))
