@@ -56,26 +56,11 @@ def domain_weights(labelled: DataFrame, domains: list[str]) -> np.ndarray:
     return np.log(table / table.sum(0))
 
 
-def tokens_per_word(labelled: DataFrame, domains: list[str], tokenizer_path: str) -> np.ndarray:
-    """Token ids that a word of each domain takes on average, the end of each text included."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_path)
-        for rows, data, offsets in text_chunks(batches, "text"):
-            tokens = [len(encoder.encode(data[a:b].tobytes())) + 1 for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays([rows.column("domain"), pa.array(np.diff(word_bounds(data, offsets)[2])),
-                                              pa.array(tokens, pa.int64())], ["domain", "words", "tokens"])
-
-    counted = (labelled.where(F.col("domain").isin(domains)).select(F.col("domain").cast("string"), "text")
-               .mapInArrow(count, "domain string, words long, tokens long").groupBy("domain").agg(F.sum("words"), F.sum("tokens")))
-    found = {domain: tokens / words for domain, words, tokens in counted.collect() if words}
-    return np.array([found.get(domain, 1.0) for domain in domains])
-
-
-def expected_tokens(docs: DataFrame, weights: np.ndarray, per_word: np.ndarray) -> DataFrame:
+def expected_tokens(docs: DataFrame, weights: np.ndarray, tokenizer_path: str | None = None) -> DataFrame:
     """The columns of ``docs`` with ``expected``, the expected tokens in each domain.
 
-    A word counts as the tokens that one of its domain takes.  A text without words
-    spreads evenly, with no tokens at all.
+    They add up to the ids of the text and its end, or to its words if there is no tokenizer.
+    A text without words spreads evenly, with no tokens at all.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     domains = weights.shape[1]
@@ -84,6 +69,7 @@ def expected_tokens(docs: DataFrame, weights: np.ndarray, per_word: np.ndarray)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value
+        encoder = word_encoder(tokenizer_path) if tokenizer_path else None
         for rows, data, offsets in text_chunks(batches, "text"):
             features, words = _word_features(data, offsets)
             total = np.zeros((rows.num_rows, domains))
@@ -91,7 +77,11 @@ def expected_tokens(docs: DataFrame, weights: np.ndarray, per_word: np.ndarray)
             if len(some):
                 total[some] = np.add.reduceat(weights[features], (np.cumsum(words) - words)[some])
             chance = np.exp(total - total.max(1, keepdims=True))
-            chance *= (words / chance.sum(1))[:, None] * per_word
+            tokens = words
+            if encoder is not None:
+                tokens = np.array([len(encoder.encode(data[a:b].tobytes())) + 1 if n else 0
+                                   for a, b, n in zip(offsets, offsets[1:], words)])
+            chance *= (tokens / chance.sum(1))[:, None]
             values = pa.ListArray.from_arrays(pa.array(np.arange(len(chance) + 1) * domains, pa.int32()),
                                               pa.array(chance.ravel()))
             yield pa.RecordBatch.from_arrays([*rows.columns, values], names)
@@ -144,13 +134,12 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, shares: Mapping[str, flo
     once and none is lost.  ``copies`` rounds the rate up or down by a hash of the
     document, in proportion to its fraction.  Also adds ``expected``, the tokens the
     document is expected to hold in each domain, in alphabetical order.  Tokens are those
-    of the tokenizer, by what a labelled word takes, or words if there is none.  Null and
+    that the tokenizer finds in each document, or words if there is none.  Null and
     empty texts keep rate 1.  Repeated rows get the same rate, and other columns stay.
     """
     domains = sorted(shares)
     weights = domain_weights(labelled, domains)
-    per_word = tokens_per_word(labelled, domains, tokenizer_path) if tokenizer_path else np.ones(len(domains))
-    expected = reliable_checkpoint(expected_tokens(docs, weights, per_word).drop("text"))
+    expected = reliable_checkpoint(expected_tokens(docs, weights, tokenizer_path).drop("text"))
     sums = expected.agg(*(F.coalesce(F.sum(F.col("expected")[i]), F.lit(0.0)) for i in range(len(domains)))).first()
     wanted = np.array([shares[d] for d in domains]) / sum(shares.values())
     total = max((have / share for have, share in zip(sums, wanted) if share), default=0.0)

@@ -287,6 +287,15 @@ def test_mixing_meets_target_shares(spark):
     assert mixed.count() == 502 and mixed.where("copies < 1").count() == 0
 
 
+def test_mixing_counts_the_tokens_of_every_text(spark, docs, texts, tokenizer_path):
+    # A made-up label; its short words take fewer tokens than most others do.
+    labelled = spark.createDataFrame([("of a of a", "a"), ("a b", "b")], "text string, domain string")
+    mixed = mixing.mix_documents(docs.select("doc_id", "text"), labelled, {"a": 0.5, "b": 0.5}, tokenizer_path)
+    encoder = packing.word_encoder(tokenizer_path)
+    found = {r.doc_id: sum(r.expected) for r in mixed.collect()}
+    assert found == {i: pytest.approx(encoder.count(t) + 1 if t and t.split() else 0) for i, t in texts.items()}
+
+
 def test_mixing_learns_from_every_labelled_text(spark):
     docs = spark.range(9000).selectExpr("id as doc_id", "'two words' as text", "'en' as lang")
     labels = spark.range(9000).selectExpr("id as doc_id", "int(id % 3 > 0) as quality", "0 as toxic")
