@@ -149,8 +149,11 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, shares: Mapping[str, flo
 
 
 def language_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All texts of known language that the labels call good."""
-    good = labels.where("quality = 1 and toxic = 0").select("doc_id")
+    """All texts of known language that the labels call good.
+
+    Labels grow with the documents, so they are never sent whole to every executor.
+    """
+    good = labels.where("quality = 1 and toxic = 0").select("doc_id").hint("merge")
     return docs.join(good, "doc_id").select("text", F.col("lang").alias("domain"))
 
 
