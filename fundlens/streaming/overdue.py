@@ -1,84 +1,66 @@
 """Projects whose deadline passed without an outcome, reported while exports arrive.
 
-The state store keeps three times for each project: its deadline, when that was first
-exported, and when an outcome first was.  All are minima, so repeated rows change
-nothing.  A timer on the time of the exports reports a project once it is due, even if
-no further row of it arrives.
+The state store keeps four times for each project: its deadline, when that was first
+exported, when an outcome first was, and its last export.  All are minima or maxima, so
+repeated rows change nothing.  Every batch brings a table of these times up to date and
+compares it with the time of the latest export of all, so a project is reported once it
+is due, even if no further row of it arrives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fundlens.operators.cleaning import converted, label_is_valid
 from fundlens.operators.outcomes import DAY_SECONDS, MICROS, export_micros
 from fundlens.streaming.outcome_counts import _trigger
 from fundlens.streaming.result_table import KeyedResultTable
 
-_REPORT = "project_id string, deadline long, overdue_from long, resolved_at long"
-_STATE = "deadline long, seen_at long, outcome_at long"
-
 
 def _wall_time(micros: str) -> Column:
     return F.timestamp_add("MICROSECOND", F.col(micros), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
-def overdue_projects(raw: DataFrame, grace_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Changes to the list of overdue projects, from a stream of exports in ``exported_at`` order.
+def project_times(raw: DataFrame) -> DataFrame:
+    """Per project its first exported deadline, and when that, its first outcome and its last row were exported."""
+    deadline = converted("deadline").cast("long")
+    first = F.min(F.when(deadline.isNotNull(), F.struct(export_micros().alias("seen_at"), deadline.alias("deadline"))))
+    return (raw.groupBy("project_id")
+            .agg(first.alias("first"), F.min(F.when(label_is_valid(), export_micros())).alias("outcome_at"),
+                 F.max(export_micros()).alias("last_at"))
+            .select("project_id", "first.deadline", "first.seen_at", "outcome_at", "last_at"))
+
+
+def overdue_projects(times: DataFrame, grace_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Projects that were overdue at some time up to the latest export.
 
     A project is due ``grace_seconds`` after the deadline of its first exported row that
     has one.  It is listed if no outcome was exported by then, or by that first row if it
-    came later.  ``resolved_at`` is filled in when an outcome comes after all.
+    came later.  ``resolved_at`` is filled in when an outcome came after all.
     """
-    rows = raw.select("project_id", F.timestamp_micros(export_micros()).alias("exported"), export_micros().alias("at"),
-                      converted("deadline").alias("deadline"), label_is_valid().alias("outcome"))
-
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        deadline, seen_at, outcome_at = state.get if state.exists else (None, None, None)
-        before = outcome_at
-        for batch in batches:
-            dated = batch[batch["deadline"].notna()]
-            if len(dated):
-                first = dated.sort_values(["at", "deadline"]).iloc[0]
-                if seen_at is None or first["at"] < seen_at:
-                    deadline, seen_at = int(first["deadline"]), int(first["at"])
-            outcomes = batch.loc[batch["outcome"], "at"]
-            if len(outcomes):
-                outcome_at = min(int(outcomes.min()), outcome_at if outcome_at is not None else int(outcomes.min()))
-        state.update((deadline, seen_at, outcome_at))
-        if deadline is None:
-            return
-        due = (deadline + grace_seconds) * MICROS
-        overdue_from = max(due, seen_at)
-        if outcome_at is not None:
-            # An outcome that was known before has been dealt with.
-            if before is None and outcome_at > overdue_from:
-                yield pd.DataFrame([(key[0], deadline, overdue_from, outcome_at)], columns=names)
-            return
-        # Timers count whole milliseconds; the next one is the first after the due time.
-        timer = due // 1000 + 1
-        if seen_at > due or state.getCurrentWatermarkMs() >= timer:
-            yield pd.DataFrame({"project_id": [key[0]], "deadline": [deadline], "overdue_from": [overdue_from],
-                                "resolved_at": pd.array([None], dtype="Int64")})
-        else:
-            state.setTimeoutTimestamp(timer)
-
-    names = ["project_id", "deadline", "overdue_from", "resolved_at"]
-    found = rows.withWatermark("exported", "0 seconds").groupBy("project_id").applyInPandasWithState(
-        follow, _REPORT, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    return found.select("project_id", "deadline", _wall_time("overdue_from").alias("overdue_from"),
-                        _wall_time("resolved_at").alias("resolved_at"))
+    # The time of the latest export is a single row.
+    now = F.broadcast(times.agg(F.max("last_at").alias("now")))
+    # Deadlines beyond any time count as the last or the first there is.
+    end = 200_000_000_000
+    due = (F.greatest(F.least("deadline", F.lit(end)), F.lit(-end)) + grace_seconds) * MICROS
+    return (times.where("deadline is not null").withColumn("due", due).join(now, F.col("due") < F.col("now"))
+            .withColumn("overdue_from", F.greatest("due", "seen_at"))
+            .where("outcome_at is null or outcome_at > overdue_from")
+            .select("project_id", "deadline", _wall_time("overdue_from").alias("overdue_from"),
+                    _wall_time("outcome_at").alias("resolved_at")))
 
 
 def start_overdue_projects(raw: DataFrame, result: KeyedResultTable, checkpoint: str, available_now: bool = True,
                            processing_time: str | None = None) -> StreamingQuery:
     """Keep ``result``, keyed by project, current with the projects that are or were overdue."""
-    writer = (overdue_projects(raw).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(result.write_batch))
+    # Spark's file listing skips this folder when the result is read.
+    times = KeyedResultTable(f"{result.path}/_times", ["project_id"], result.compact_every)
+
+    def report(updates: DataFrame, batch_id: int) -> None:
+        times.write_batch(updates, batch_id)
+        result.write_batch(overdue_projects(times.read(updates.sparkSession)), batch_id)
+
+    writer = project_times(raw).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(report)
     return _trigger(writer, available_now, processing_time).start()

@@ -6,7 +6,7 @@ from fundlens.operators import words
 from fundlens.schemas import CAMPAIGN_SCHEMA, RAW_TEXT_COLUMNS, TEXT_LINE_SCHEMA
 from fundlens.streaming.live_accuracy import LiveAccuracy
 from fundlens.streaming.outcome_counts import start_daily_outcome_counts
-from fundlens.streaming.overdue import start_overdue_projects
+from fundlens.streaming.overdue import overdue_projects, start_overdue_projects
 from fundlens.streaming.prepare import start_prepare_stream
 from fundlens.streaming.result_table import KeyedResultTable
 from fundlens.streaming.word_counts import start_word_count
@@ -142,6 +142,19 @@ def test_overdue_projects_are_reported_without_their_next_row(spark, tmp_path):
     assert seen[4] == seen[3] == seen[2] | {"late": (due, day0 + dt.timedelta(days=20))}
 
 
+def test_overdue_projects_follow_from_a_few_times_each(spark):
+    day = 86_400
+    at = lambda days: dt.datetime(1970, 1, 1) + dt.timedelta(days=days)
+    # Made-up times: never resolved, resolved late, resolved in time, due beyond any time, undated.
+    rows = [("open", 5 * day, 0, None, 3), ("late", 5 * day, 7, 9, 9), ("good", 5 * day, 0, 6, 6),
+            ("never", 2**63 - 1, 0, None, 0), ("undated", None, None, None, 10)]
+    micros = lambda days: None if days is None else days * day * 1_000_000
+    times = spark.createDataFrame([(p, d, *map(micros, t)) for p, d, *t in rows],
+                                  "project_id string, deadline long, seen_at long, outcome_at long, last_at long")
+    found = {r.project_id: (r.deadline, r.overdue_from, r.resolved_at) for r in overdue_projects(times).collect()}
+    assert found == {"open": (5 * day, at(6), None), "late": (5 * day, at(7), at(9))}
+
+
 def test_live_accuracy_does_not_depend_on_order_or_repeats(spark, tmp_path):
     day0 = dt.datetime(2013, 1, 1)
     at = lambda day: day0 + dt.timedelta(days=day)
