@@ -130,6 +130,29 @@ def test_reused_features_score_like_a_full_refit(spark, prepared01, sf01):
     assert math.isclose(tree.scores[0][2], acc_tree, rel_tol=1e-12)
 
 
+def test_tuning_reads_each_text_once(spark, sf001):
+    prepared = prepared_campaigns(spark, sf001).localCheckpoint()
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+    rows = prepared.withColumn("text", F.udf(counted, "string")("text"))
+    tuning.tune_logistic(rows, stop_words(spark, sf001), min_dfs=(2, 3), reg_params=(1e-3,))
+    assert read.value == prepared.count()
+
+
+def test_stored_words_give_the_same_features(spark, sf001):
+    prepared = prepared_campaigns(spark, sf001)
+    words = stop_words(spark, sf001)
+    stored = modeling.stored_words(prepared, words)
+    plain, again = modeling.fit_features(prepared, words), modeling.fit_features(stored, words)
+    assert plain.feature_names == again.feature_names
+    one, other = (features.transform(rows).select("project_id", "exported_at", "features")
+                  for features, rows in ((plain, prepared), (again, stored)))
+    assert sorted(map(str, one.collect())) == sorted(map(str, other.collect()))
+
+
 def test_empty_vocabulary_leaves_other_features(spark, sf001):
     prepared = prepared_campaigns(spark, sf001)
     words = stop_words(spark, sf001)
