@@ -208,10 +208,8 @@ def _test_quality(scored: DataFrame, *keys: str) -> DataFrame:
 def launch_year_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """How models that learn only from earlier exports predict each launch year's campaigns."""
     raw = read_campaigns(spark, base_dir).withColumn("launch_year", F.year(epoch_to_utc_date(converted("launched_at"))))
-    path = fresh_path(spark, "campaigns_by_year")
-    raw.where(label_is_valid()).select(*prepared_columns(), "launch_year").write.parquet(path)
-    rows = spark.read.parquet(path)
     words = stop_words(spark, base_dir)
+    rows = modeling.stored_words(raw.where(label_is_valid()).select(*prepared_columns(), "launch_year"), words)
 
     def one_year(year: int) -> DataFrame | None:
         test = rows.where(F.col("launch_year") == year)
@@ -221,10 +219,14 @@ def launch_year_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
         if len(counts) < 2:
             return None
         features = modeling.fit_features(train, words)
+        vectors = modeling.feature_rows(features, train)
         judged = []
-        for name, classifier in (("logistic", modeling.logistic()), ("tree", modeling.decision_tree())):
-            model = PipelineModel(stages=[*features.stages, modeling.fit_classifier(classifier, features, train)])
-            judged.append(_test_quality(_scored(model, test).withColumn("model", F.lit(name)), "model"))
+        try:
+            for name, classifier in (("logistic", modeling.logistic()), ("tree", modeling.decision_tree())):
+                model = PipelineModel(stages=[*features.stages_for(test), classifier.fit(vectors)])
+                judged.append(_test_quality(_scored(model, test).withColumn("model", F.lit(name)), "model"))
+        finally:
+            vectors.unpersist()
         return reduce(DataFrame.unionByName, judged).select(
             F.lit(year).alias("launch_year"), "model", F.lit(sum(counts.values())).cast("bigint").alias("train_rows"),
             "test_rows", "majority_share", "accuracy")

@@ -268,6 +268,14 @@ def test_backtest_learns_from_earlier_exports_only(spark, sf001):
         assert 0.5 <= r.majority_share <= 1 and 0 <= r.accuracy <= 1
 
 
+def test_backtest_makes_features_once_a_year(spark, sf001, monkeypatch):
+    made = []
+    feature_rows = modeling.feature_rows
+    monkeypatch.setattr(modeling, "feature_rows", lambda *a: made.append(1) or feature_rows(*a))
+    rows = jobs.launch_year_backtest(spark, sf001).collect()
+    assert len(made) == len({r.launch_year for r in rows})
+
+
 def test_comparison_scores_four_models_on_the_same_rows(spark, sf001):
     rows = {r.model: r for r in jobs.model_comparison(spark, sf001).collect()}
     assert set(rows) == {"logistic", "logistic_tuned", "tree", "tree_tuned"}
