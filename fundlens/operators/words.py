@@ -15,6 +15,9 @@ from fundlens.functions.text import lower_text, split_on_spaces, split_on_spaces
 from fundlens.operators.ranking import top_k, top_k_per_group
 from fundlens.session import reliable_checkpoint
 
+#: Words of one file rarely repeat, so a task keeps nearly all words of this many lines in memory.
+LINES_PER_TASK = 250_000
+
 
 def _count() -> Column:
     return F.count(F.lit(1)).alias("count")
@@ -49,7 +52,14 @@ def split_words(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def word_count_by_file(lines: DataFrame, value: str = "value") -> DataFrame:
-    return (lines.select("file_name", F.explode(split_on_spaces(value)).alias("word"))
+    """Case-sensitive frequency of every word of each file, counted in tasks of bounded size.
+
+    Lines of a file stay together, unless it is a large one, so that its words add up before the shuffle.
+    """
+    lines = lines.select("file_name", value)
+    tasks = -(-lines.count() // LINES_PER_TASK)
+    dealt = lines.repartitionByRange(tasks, "file_name", value) if tasks > 1 else lines
+    return (dealt.select("file_name", F.explode(split_on_spaces(value)).alias("word"))
             .groupBy("file_name", "word").agg(_count()))
 
 

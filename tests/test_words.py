@@ -81,3 +81,12 @@ def test_frequent_words_bounds(spark, odd, partitions):
     for word, est in got.items():
         assert exact[word] >= 0.0005 * n
         assert abs(est - exact[word]) <= 0.0005 * n
+
+
+def test_words_of_files_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(words, "LINES_PER_TASK", 10)
+    # Each line's only word is the number of the task that cuts it.
+    monkeypatch.setattr(words, "split_on_spaces", lambda _: F.array(F.spark_partition_id().cast("string")))
+    lines = spark.range(60).select(F.lit("f").alias("file_name"), F.format_string("%02d", "id").alias("value")).coalesce(1)
+    counts = [r["count"] for r in words.word_count_by_file(lines).collect()]
+    assert len(counts) == 6 and max(counts) <= 20
