@@ -2,7 +2,8 @@
 
 Each batch writes the rows it changed into its own ``batch_id=<n>`` folder,
 replacing that folder if the batch is replayed after a failure, so a replay
-never doubles anything.  Readers take, per key, the row of the latest batch.
+never doubles anything.  Readers take, per key, the row of the latest batch, or the
+sum over all batches if the table adds up.
 Every ``compact_every`` batches the resolved table is written once more as a
 compacted base, in a folder of its own under ``_compacted``, which Spark's file
 listing skips.  Only once it is complete does a marker file publish it, so a stop
@@ -25,10 +26,11 @@ from fundlens.session import list_names, path_exists, read_text_file, write_text
 
 
 class KeyedResultTable:
-    def __init__(self, path: str, keys: Sequence[str], compact_every: int = 50):
+    def __init__(self, path: str, keys: Sequence[str], compact_every: int = 50, adds: bool = False):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.adds = adds
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         """foreachBatch sink: store the batch's changed rows, idempotently.
@@ -66,6 +68,10 @@ class KeyedResultTable:
             base = spark.read.parquet(folder)
             log = log.where(F.col("batch_id") > base_id).unionByName(base.select(*log.columns))
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
+        if self.adds:
+            # A batch has a key once, so rows are dealt out by key before any are added.
+            return (log.repartition(*self.keys).groupBy(*self.keys)
+                    .agg(*[F.sum(c).alias(c) for c in values], *[F.max("batch_id").alias("batch_id")] * with_batch))
         latest = F.max_by(F.struct(*[F.col(c) for c in values + ["batch_id"]]),
                           F.col("batch_id")).alias("_v")
         extra = ["batch_id"] if with_batch else []

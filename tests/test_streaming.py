@@ -37,6 +37,23 @@ def test_word_count_stream_survives_restart(spark, tmp_path):
     assert got == want
 
 
+def test_file_word_counts_keep_no_state_for_each_word(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    # Made-up lines; those of one file arrive in two parts.
+    batches = [[("f", 1, "a  b "), ("g", 1, "a")], [("f", 2, "a b"), ("f", 3, "")]]
+    table = KeyedResultTable(str(tmp_path / "counts"), ["file_name", "word"], compact_every=1, adds=True)
+    for i, rows in enumerate(batches):
+        _deliver(spark, rows, TEXT_LINE_SCHEMA, landing, f"part{i}")
+        stream = spark.readStream.schema(TEXT_LINE_SCHEMA).option("recursiveFileLookup", True).parquet(landing)
+        query = start_word_count(stream, table, str(tmp_path / "ckpt"))
+        _run(query)
+        assert not query.lastProgress["stateOperators"]
+    # The last batch is written again, as after a failure.
+    table.write_batch(words.word_count_by_file(spark.createDataFrame(batches[1], TEXT_LINE_SCHEMA)), 1)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [
+        ("f", "", 3), ("f", "a", 2), ("f", "b", 2), ("g", "a", 1)]
+
+
 def test_replayed_batch_is_not_doubled(spark, tmp_path):
     table = KeyedResultTable(str(tmp_path / "t"), ["k"])
     updates = spark.createDataFrame([("a", 3)], "k string, v long")
